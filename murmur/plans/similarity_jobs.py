@@ -401,3 +401,44 @@ sc AS (SELECT comment_id, nw.subreddit AS predicted, sum(tn.weight * nw.weight)
 best AS (SELECT * FROM sc QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY cosine DESC, predicted) = 1)
 SELECT t.comment_id, actual, predicted, coalesce(cosine, 0.0) AS cosine FROM t LEFT JOIN best USING (comment_id)
 """
+
+
+def category_top_terms(spark: SparkSession, data_dir: str, vocab_size: int = 20000, k: int = 10) -> DataFrame:
+    """Most characteristic TF-IDF words of each business category, from its businesses' tips.
+
+    Terms are counted per business first, so a hot business is one row per term before the
+    join to its categories; a business lists each category name once.
+    """
+    tips = read_table(spark, data_dir, "tips").where(F.col("text").isNotNull()).select("business_id", "text")
+    cats = (read_table(spark, data_dir, "businesses").where(F.col("categories").isNotNull())
+            .select("business_id", F.array_distinct(F.split("categories", ";", -1)).alias("cats")))
+    per_business = tv.term_counts(tips, "business_id", "text")
+    tf = (per_business.join(cats, "business_id")
+          .select(F.explode("cats").alias("category"), "term", "tf")
+          .groupBy("category", "term").agg(F.sum("tf").alias("tf")))
+    docs = (tips.select("business_id").distinct().join(cats, "business_id")
+            .select(F.explode("cats").alias("category")).distinct())
+    n = docs.count()
+    vocab = tv.vocabulary(tf, "category", n, vocab_size)
+    weights = tv.tfidf(tf.join(F.broadcast(vocab.select("term")), "term", "left_semi"), vocab, n)
+    return tv.top_terms(weights, "category", k)
+
+
+CATEGORY_TOP_TERMS_SQL = f"""
+WITH tp AS (SELECT business_id, {_DUCK_LETTERS.replace('body', 'text')} AS c FROM tips WHERE text IS NOT NULL),
+cats AS (SELECT business_id, unnest(list_distinct(string_split(categories, ';'))) AS category
+         FROM businesses WHERE categories IS NOT NULL),
+docs AS (SELECT DISTINCT category FROM (SELECT DISTINCT business_id FROM tp) JOIN cats USING (business_id)),
+nk AS (SELECT count(*) AS n FROM docs),
+terms AS (SELECT business_id, unnest(regexp_extract_all(c, '[a-z]+')) AS term FROM tp),
+bt AS (SELECT business_id, term, count(*) AS tf FROM terms WHERE NOT list_contains({_DUCK_STOP}, term)
+       GROUP BY business_id, term),
+tf0 AS (SELECT category, term, sum(tf)::BIGINT AS tf FROM bt JOIN cats USING (business_id) GROUP BY category, term),
+vocab AS (SELECT term, sum(tf) AS total, count(*) AS df FROM tf0 GROUP BY term ORDER BY total DESC, term LIMIT 20000),
+w AS (SELECT category, term, tf * ln((n + 1.0) / (df + 1.0)) AS weight
+      FROM tf0 JOIN vocab USING (term), nk),
+r AS (SELECT category, term, weight,
+             row_number() OVER (PARTITION BY category ORDER BY round(weight, 6) DESC, term) AS rank
+      FROM w WHERE weight > 0)
+SELECT category, rank::INT AS rank, term, weight FROM r WHERE rank <= 10
+"""

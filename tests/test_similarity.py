@@ -124,3 +124,10 @@ LOW = ["subreddit_cosine_similarity", "subreddit_neighbors", "subreddit_profiles
 def test_matches_reference_sql_many_groups(spark, sf001, job, sql):
     got = rows_of(job(spark, sf001, min_length=15000))
     assert_same(got, duck(sf001).sql(sql.replace(">= 50000", ">= 15000")).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_category_top_terms_matches_sql(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = rows_of(sj.category_top_terms(spark, data_dir))
+    assert_same(got, duck(data_dir).sql(sj.CATEGORY_TOP_TERMS_SQL).fetchall())
