@@ -63,7 +63,11 @@ def loose_tokens(c: Column) -> Column:
 
 
 def ngrams(tokens: Column, n: int) -> Column:
-    """Runs of ``n`` consecutive tokens joined by one space; max(0, w - n + 1) of them."""
+    """Runs of ``n`` consecutive tokens joined by one space; max(0, w - n + 1) of them.
+
+    Pass a column reference, not a tokeniser expression: the lambda reads ``tokens`` once per
+    position, and an expression there would be evaluated again each time.
+    """
     if n == 1:
         return tokens
     size = F.size(tokens)

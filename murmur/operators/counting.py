@@ -15,7 +15,10 @@ from murmur.functions import values as vx
 
 def gram_counts(df: DataFrame, tokens: Column, n: int = 1) -> DataFrame:
     """``(gram, n)``: occurrences of every n-gram of ``tokens`` over all rows."""
-    grams = df.select(F.explode(tx.ngrams(tokens, n)).alias("gram"))
+    # The token array is materialised as a column first: a lambda that refers to an array
+    # expression would evaluate that expression again for every position.
+    toks = df.select(tokens.alias("_tok"))
+    grams = toks.select(F.explode(tx.ngrams(F.col("_tok"), n)).alias("gram"))
     return grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
 
 

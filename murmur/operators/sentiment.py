@@ -62,43 +62,83 @@ def _map(d: dict[str, float]) -> Column:
     return F.create_map(*[x for k, v in sorted(d.items()) for x in (F.lit(k), F.lit(v))])
 
 
-def sentiment_score(tokens: Column, lex: Lexicon, alpha: float = ALPHA) -> Column:
-    """Compound score in [-1, 1] of a token array (case kept), rounded to four places."""
-    low = F.transform(tokens, lambda t: F.lower(t))
-    n = F.size(low)
+def _position_terms(tokens: Column, info: Column) -> Column:
+    """Per position: ``p`` (valence with boosters and negation), ``q`` (the capitals bonus with
+    the same sign and negation) and whether the token is ``but``.
+
+    Only the token's own facts and the three before it are read, so the pass is linear.
+    """
+    n = F.size(tokens)
+
+    def before(i: Column, j: int, field: str) -> Column:
+        return F.when(i - j >= 1, F.element_at(info, i - j)[field])
+
+    def at(i: Column) -> Column:
+        here = F.element_at(info, i)
+        v = here["val"]
+        lift = sum((F.coalesce(before(i, j, "boost"), F.lit(0.0)) * d
+                    for j, d in enumerate(BOOSTER_DECAY, start=1)), F.lit(0.0))
+        negated = F.coalesce(before(i, 1, "neg") | before(i, 2, "neg") | before(i, 3, "neg"), F.lit(False))
+        scale = F.when(negated, F.lit(NEGATION_SCALE)).otherwise(F.lit(1.0))
+        caps = F.when(here["caps"], F.lit(CAPS_STEP)).otherwise(F.lit(0.0))
+        return F.struct(F.coalesce((v + F.signum(v) * lift) * scale, F.lit(0.0)).alias("p"),
+                        F.coalesce(F.signum(v) * caps * scale, F.lit(0.0)).alias("q"),
+                        here["but"].alias("but"))
+
+    empty = F.array().cast("array<struct<p:double,q:double,but:boolean>>")
+    return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), at)).otherwise(empty)
+
+
+def _sums(terms: Column) -> Column:
+    """Sums of ``p`` and ``q`` before and after the first ``but``, and whether there was one."""
+    zero = F.struct(F.lit(0.0).alias("pb"), F.lit(0.0).alias("pa"), F.lit(0.0).alias("qb"),
+                    F.lit(0.0).alias("qa"), F.lit(False).alias("seen"))
+
+    def step(acc: Column, x: Column) -> Column:
+        seen = acc["seen"]
+        return F.struct(
+            (acc["pb"] + F.when(seen, F.lit(0.0)).otherwise(x["p"])).alias("pb"),
+            (acc["pa"] + F.when(seen, x["p"]).otherwise(F.lit(0.0))).alias("pa"),
+            (acc["qb"] + F.when(seen, F.lit(0.0)).otherwise(x["q"])).alias("qb"),
+            (acc["qa"] + F.when(seen, x["q"]).otherwise(F.lit(0.0))).alias("qa"),
+            (seen | x["but"]).alias("seen"))
+
+    return F.aggregate(terms, zero, step)
+
+
+def with_sentiment(df: DataFrame, tokens: Column, lex: Lexicon, out: str = "score",
+                   alpha: float = ALPHA) -> DataFrame:
+    """``df`` with a compound score in [-1, 1] from the ``tokens`` array, rounded to four places.
+
+    Three linear passes over the tokens, each materialised as a column so that no lambda
+    re-evaluates a whole-record expression: per-token lexicon facts (hashed ``IN`` tests, the
+    literal maps read only on a hit), per-position terms, then their sums around the first
+    ``but``. Capitals count only when the record also has lower-case text.
+    """
     words, boosts = _map(lex.words), _map(lex.boosters)
-    word_set, boost_set = list(lex.words), list(lex.boosters)
-    negators = list(lex.negators)
-    but_at = F.array_position(low, "but")
-    shouting = (F.exists(tokens, lambda t: (t == F.upper(t)) & (t != F.lower(t)))
-                & F.exists(tokens, lambda t: t != F.upper(t)))
-
-    def at(k: Column) -> Column:
-        return F.when((k >= 1) & (k <= n), F.element_at(low, k))
-
-    def boost(k: Column) -> Column:
-        tok = at(k)
-        return F.when(tok.isin(boost_set), F.element_at(boosts, tok)).otherwise(F.lit(0.0))
-
-    def term(i: Column) -> Column:
-        tok = F.element_at(low, i)
-        raw = F.element_at(tokens, i)
-        v = F.when(tok.isin(word_set), F.element_at(words, tok))
-        sign = F.signum(v)
-        lift = sum((boost(i - j) * d for j, d in enumerate(BOOSTER_DECAY, start=1)), F.lit(0.0))
-        caps = F.when(shouting & (raw == F.upper(raw)) & (raw != F.lower(raw)), F.lit(CAPS_STEP)).otherwise(0.0)
-        s = v + sign * (lift + caps)
-        negated = at(i - 1).isin(negators) | at(i - 2).isin(negators) | at(i - 3).isin(negators)
-        s = F.when(F.coalesce(negated, F.lit(False)), s * NEGATION_SCALE).otherwise(s)
-        s = (F.when((but_at > 0) & (i < but_at), s * BEFORE_BUT)
-             .when((but_at > 0) & (i > but_at), s * AFTER_BUT).otherwise(s))
-        return F.coalesce(s, F.lit(0.0))
-
-    total = F.when(n > 0, F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0), lambda acc, i: acc + term(i))) \
-        .otherwise(F.lit(0.0))
-    bangs = F.least(F.size(F.filter(tokens, lambda t: t == "!")), F.lit(EXCLAMATION_MAX))
-    total = total + F.signum(total) * bangs * EXCLAMATION_STEP
-    return F.round(total / F.sqrt(total * total + alpha), 4)
+    word_set, boost_set, negators = list(lex.words), list(lex.boosters), list(lex.negators)
+
+    def facts(t: Column) -> Column:
+        low = F.lower(t)
+        return F.struct(
+            F.when(low.isin(word_set), F.element_at(words, low)).alias("val"),
+            F.when(low.isin(boost_set), F.element_at(boosts, low)).otherwise(F.lit(0.0)).alias("boost"),
+            low.isin(negators).alias("neg"),
+            ((t == F.upper(t)) & (t != low)).alias("caps"),
+            (low == "but").alias("but"))
+
+    staged = df.withColumn("_tok", tokens).withColumn("_info", F.transform("_tok", facts))
+    staged = staged.withColumn("_sums", _sums(_position_terms(F.col("_tok"), F.col("_info"))))
+    shouting = (F.exists("_info", lambda x: x["caps"]) & F.exists("_tok", lambda t: t != F.upper(t))).cast("double")
+    plain = F.when(F.col("_sums.seen"), F.col("_sums.pb") * BEFORE_BUT + F.col("_sums.pa") * AFTER_BUT) \
+        .otherwise(F.col("_sums.pb"))
+    capped = F.when(F.col("_sums.seen"), F.col("_sums.qb") * BEFORE_BUT + F.col("_sums.qa") * AFTER_BUT) \
+        .otherwise(F.col("_sums.qb"))
+    staged = staged.withColumn("_total", plain + shouting * capped)
+    bangs = F.least(F.size(F.filter("_tok", lambda t: t == "!")), F.lit(EXCLAMATION_MAX))
+    total = F.col("_total") + F.signum(F.col("_total")) * bangs * EXCLAMATION_STEP
+    score = F.round(total / F.sqrt(total * total + alpha), 4)
+    return staged.withColumn(out, score).drop("_tok", "_info", "_sums", "_total")
 
 
 def topic_matches(records: DataFrame, tokens: Column, topic_tags: DataFrame,

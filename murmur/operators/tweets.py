@@ -96,7 +96,7 @@ def tweet_hashtag_set(text: Column) -> Column:
 
 
 def tag_pairs(tags: Column) -> Column:
-    """All pairs ``a < b`` of a sorted distinct array, as structs; bounded by one tweet's tags."""
+    """All pairs ``a < b`` of a sorted distinct array column, as structs; bounded by one tweet's tags."""
     n = F.size(tags)
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(1), n - 1),
@@ -107,5 +107,6 @@ def tag_pairs(tags: Column) -> Column:
 
 def cooccurrence(tweets: DataFrame) -> DataFrame:
     """``(tag_a, tag_b, tweets)``: tweets mentioning both hashtags."""
-    pairs = tweets.select(F.explode(tag_pairs(tweet_hashtag_set(F.col("text")))).alias("p"))
+    tags = tweets.select(tweet_hashtag_set(F.col("text")).alias("_tags"))
+    pairs = tags.select(F.explode(tag_pairs(F.col("_tags"))).alias("p"))
     return pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("tweets"))

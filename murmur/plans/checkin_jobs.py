@@ -82,7 +82,8 @@ def tip_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def top_bigrams_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent tip bigrams of every business category, ties by gram."""
     tips = read_table(spark, data_dir, "tips").select("business_id", "text")
-    grams = tips.select("business_id", F.explode(tx.ngrams(tx.ascii_tokens(F.col("text")), 2)).alias("gram"))
+    toks = tips.select("business_id", tx.ascii_tokens(F.col("text")).alias("_tok"))
+    grams = toks.select("business_id", F.explode(tx.ngrams(F.col("_tok"), 2)).alias("gram"))
     per_business = grams.groupBy("business_id", "gram").agg(F.count(F.lit(1)).alias("n"))
     joined = per_business.join(_business_categories(spark, data_dir), "business_id")
     per_cat = (joined.select(F.explode("cats").alias("category"), "gram", "n")

@@ -81,7 +81,7 @@ def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_scores(records: DataFrame, lexicon: sentiment.Lexicon, line: str = "line") -> DataFrame:
     """Records with a compound ``score`` from the tweet tokens of ``line``."""
-    return records.withColumn("score", sentiment.sentiment_score(tx.tweet_tokens(F.col(line)), lexicon))
+    return sentiment.with_sentiment(records, tx.tweet_tokens(F.col(line)), lexicon)
 
 
 def tweet_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def business_tip_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = sentiment.load_lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
     tips = (read_table(spark, data_dir, "tips").where(F.col("text").isNotNull() & (F.col("text") != ""))
             .select("tip_id", "business_id", "text").dropDuplicates(["tip_id"]))
-    scored = tips.withColumn("score", sentiment.sentiment_score(tx.tweet_tokens(F.col("text")), lex))
+    scored = sentiment.with_sentiment(tips, tx.tweet_tokens(F.col("text")), lex)
     return scored.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"), F.avg("score").alias("avg_score"))
 
 

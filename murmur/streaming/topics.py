@@ -32,7 +32,7 @@ def topic_totals(messages: DataFrame, topic_tags: DataFrame, lexicon: sentiment.
     rec = stream_records(messages).withColumn("tokens", tx.tweet_tokens(F.col("line")))
     lowered = F.transform(F.col("tokens"), lambda t: F.lower(t))
     rec = rec.where(F.arrays_overlap(lowered, F.array(*[F.lit(t) for t in tags])))
-    scored = rec.withColumn("score", sentiment.sentiment_score(F.col("tokens"), lexicon))
+    scored = sentiment.with_sentiment(rec, F.col("tokens"), lexicon)
     hits = sentiment.topic_matches(scored, F.col("tokens"), topic_tags, keep=["score"])
     return hits.groupBy("topic").agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n"))
 

@@ -74,7 +74,8 @@ def test_sentiment_rules(spark):
     lex = _lexicon(spark)
     texts = ["good", "not good", "very good", "GREAT day", "bad but great", "just here", "good!!", ""]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    s = dict(zip(texts, [r[0] for r in df.select(sentiment.sentiment_score(tx.tweet_tokens(F.col("t")), lex)).collect()]))
+    scored = sentiment.with_sentiment(df, tx.tweet_tokens(F.col("t")), lex)
+    s = {r.t: r.score for r in scored.collect()}
     assert s["good"] > 0 and s["not good"] < 0 and s["very good"] > s["good"]
     assert s["GREAT day"] > s["good"] and s["bad but great"] > 0 and s["good!!"] > s["good"]
     assert s["just here"] == 0 and s[""] == 0
