@@ -99,6 +99,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry long texts that the jobs tokenise.
+TEXT_TABLES = {"tips", "comments", "tweet_messages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it yields fewer partitions.
+
+    A table stored as one file with one row group is read by a single task, which leaves
+    the CPU-heavy tokenisers on one core. A large table is read in many splits and passes
+    through unchanged, so this never adds a shuffle at scale. Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in TEXT_TABLES else df
