@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from murmur.functions.lists import parse_friends
 from murmur.functions.values import round2
 from murmur.operators.ranking import global_rank
+from murmur.session import work_dir
 
 
 def latest_versions(reviewers: DataFrame, key: str = "user_id", version: str = "updated_at") -> DataFrame:
@@ -111,6 +112,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Min-label propagation with one pointer-jumping step per round; each round's labels are
     checkpointed to cut the lineage, and the loop stops when no label changes.
     """
+    work_dir(edges.sparkSession)
     adj = adjacency(edges).persist()
     labels = adj.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):

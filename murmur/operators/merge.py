@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from murmur.operators.quality import validate_comments
+from murmur.session import work_dir
 
 BUCKET = "bucket"
 
@@ -38,6 +39,7 @@ def upsert_latest(batch: DataFrame, table_path: str, key: str = "user_id", versi
     read the partitions it replaces.
     """
     spark = batch.sparkSession
+    work_dir(spark)
     incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))).withColumn("_pref", F.lit(0))
     current = _read(spark, table_path)
     rows = incoming

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.session import work_dir
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank: str = "rank") -> DataFrame:
@@ -25,6 +27,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``rank`` following ``order``, a total order, over the whole table."""
     spark = df.sparkSession
+    work_dir(spark)
     parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     laid_out = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                 .select("*", F.spark_partition_id().alias("_p"),

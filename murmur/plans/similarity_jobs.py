@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from murmur.operators import quality
 from murmur.operators import tfidf as tv
 from murmur.operators.ranking import global_rank, top_k_per_group
-from murmur.session import fresh_dir
+from murmur.session import fresh_dir, work_dir
 from murmur.sources.files import jsonl_scan, table_name_for, table_sink
 from murmur.sources.tables import COMMENTS, read_table, table_path
 
@@ -40,6 +40,7 @@ class Profiles:
 def fit_profiles(comments: DataFrame, min_length: int = 50000, vocab_size: int = 20000,
                  min_df: float = 1.0) -> Profiles:
     """Fit the whole TF-IDF model on ``(subreddit, body)`` rows."""
+    work_dir(comments.sparkSession)
     docs = comments.select(GROUP, "body").where(F.col("body").isNotNull())
     lengths = tv.group_lengths(docs, GROUP, "body", min_length).checkpoint()
     kept = lengths.where("kept").select(GROUP)
