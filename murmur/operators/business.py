@@ -154,7 +154,7 @@ def category_members(businesses: DataFrame, category: str | DataFrame,
 def lookup_rows(df: DataFrame, key: str, ids: Sequence[str] | DataFrame) -> DataFrame:
     """Rows whose ``key`` is one of ``ids``; a list is pushed into the scan, a frame semi-joined."""
     if isinstance(ids, DataFrame):
-        return df.join(ids.select(F.col(ids.columns[0]).alias(key)).distinct(), key, "left_semi")
+        return df.join(ids.select(F.col(ids.columns[0]).alias(key)), key, "left_semi")
     return df.where(F.col(key).isin(list(ids)))
 
 
