@@ -151,3 +151,15 @@ def pruned_vectors(normalized: DataFrame, group: str, residual: float = 0.009) -
         desc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     return normalized.withColumn("_mass", before).where(
         F.col("_mass") < 1 - residual * residual).drop("_mass")
+
+
+def sparse_matmul(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Product of two coordinate matrices ``(i, j, value)``: an equi-join on the shared index.
+
+    Zero entries may be omitted from both inputs; the result holds only non-zero products'
+    sums, with partial aggregation before the shuffle on ``(i, j)``.
+    """
+    a = left.select(F.col("i"), F.col("j").alias("_k"), F.col("value").alias("_a"))
+    b = right.select(F.col("i").alias("_k"), F.col("j"), F.col("value").alias("_b"))
+    return (a.join(b, "_k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("value"))
+            .where(F.col("value") != 0))

@@ -68,6 +68,8 @@ def start_running_hashtag_counts(messages: DataFrame, out: str, checkpoint: str,
                                  echo: Callable[[str], None] | None = print) -> StreamingQuery:
     """Run the running counts; after each batch publish and print the ``k`` largest totals.
 
+    Printed lines hold the tag padded to 40 columns, then its total.
+
     Outputs under ``out``: ``changes`` (per-batch updated totals) and ``top`` (current top k).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +79,9 @@ def start_running_hashtag_counts(messages: DataFrame, out: str, checkpoint: str,
         top = _merge_top(spark, updates, f"{out}/top", k)
         spark.createDataFrame(top, TOP).write.mode("overwrite").parquet(f"{out}/top")
         if echo is not None:
-            echo(f"batch {batch_id}: " + ", ".join(f"{t}:{n}" for _, t, n in top))
+            echo(f"-------- batch {batch_id} --------")
+            for _, tag, n in top:
+                echo(f"{tag:<40}{n}")
 
     return _writer(running_counts(messages), checkpoint, trigger, "update").foreachBatch(handle).start()
 
