@@ -24,12 +24,14 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
+    chunks = [c for c in batches if not c.empty]
+    if not chunks:
         return
-    first = rows.sort_values(["received_at", "payload"], kind="mergesort").head(1)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(["received_at", "payload"], kind="mergesort").head(1)
     state.update((True,))
-    yield first[["tweet_id", "received_at", "payload"]]
+    yield rows[["tweet_id", "received_at", "payload"]]
 
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
