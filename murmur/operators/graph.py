@@ -9,7 +9,7 @@ Edges are undirected and distinct, stored with ``src < dst``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.lists import parse_friends
@@ -106,32 +106,44 @@ def friends_of(reviewers: DataFrame, user: str | DataFrame, exclude: str | None
     return friends.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component, size)``: component = smallest node id reachable from the node.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of every node of ``edges``: the smallest node id it can reach.
 
-    Min-label propagation with one pointer-jumping step per round; each round's labels are
-    checkpointed to cut the lineage, and the loop stops when no label changes.
+    Alternates two steps until every node points straight at the smallest node of its component.
+    The small-star step hangs a node's smaller neighbours under the smallest of them; the large-star
+    step hangs a node's larger neighbours under its own smallest neighbour. The number of rounds grows
+    with the logarithm of the longest path, and nothing ends the loop but a fixed point. Both sides
+    of every join are written first, so adaptive execution can split a node with very many edges.
     """
     work_dir(edges.sparkSession)
-    adj = adjacency(edges).persist()
-    labels = adj.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (adj.join(labels, "node").select(F.col("other").alias("node"), "label")
-                   .groupBy("node").agg(F.min("label").alias("offer")))
-        stepped = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"))
-                  .checkpoint())
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+
+    def down(a: Column, b: Column) -> list[Column]:
+        return [F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")]
+
+    links = edges.select(*down(F.col("src"), F.col("dst"))).where("node != parent").distinct().checkpoint()
+    while True:
+        smallest = links.groupBy("node").agg(F.min("parent").alias("least")).checkpoint()
+        moved = links.join(smallest, "node").select(F.col("parent").alias("node"), F.col("least").alias("parent"))
+        hung = (moved.where("node != parent")
+                .unionByName(smallest.select("node", F.col("least").alias("parent"))).distinct().checkpoint())
+        above = (hung.groupBy("node").agg(F.min("parent").alias("least"))
+                 .select(F.col("node").alias("parent"), "least").checkpoint())
+        lifted = (hung.join(above, "parent", "left")
+                  .select("node", F.coalesce("least", "parent").alias("parent"), F.col("least").isNotNull().alias("_up")))
+        links = lifted.groupBy("node", "parent").agg(F.max("_up").alias("_up")).checkpoint()
+        state = links.agg(F.count(F.lit(1)).alias("links"), F.max("_up").alias("up")).first()
+        if not state["up"] and state["links"] == above.count():
             break
-    adj.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    tops = links.select(F.col("parent").alias("node")).distinct()
+    return links.select("node", F.col("parent").alias("component")).unionByName(
+        tops.select("node", F.col("node").alias("component")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, size)``: component = smallest node id reachable from the node."""
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def two_hop_counts(edges: DataFrame, hot_degree: int = 1000) -> DataFrame:
