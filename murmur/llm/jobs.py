@@ -5,10 +5,13 @@ Every job takes ``(spark, data_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import archive, exact_dedup, mixing, url_rules
+from murmur.llm import archive, exact_dedup, language, mixing, packing, shingle_join, url_rules, vector_dedup
 from murmur.session import fresh_dir
 
 
@@ -42,3 +45,31 @@ URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL rule that decides on each page, and its verdict."""
     return url_rules.judge_urls(_table(spark, data_dir, "pages"), url_rules.rule_table(spark, URL_RULES))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", language.held_out(F.col("doc_id"), 5).alias("held_out"))
+    model = language.fit_centroids(docs.where("not held_out"))
+    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def word_tokenizer(folder: str | None = None) -> str:
+    """The word-level tokenizer's JSON from ``folder``, by default the one TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), word_tokenizer())
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles overlap by 85 per cent or more."""
+    return shingle_join.near_duplicate_texts(_table(spark, data_dir, "documents"), size=4, percent=85)

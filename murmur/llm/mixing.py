@@ -2,7 +2,8 @@
 
 Every document should be taken ``target / size`` of its source times on average. The whole part of
 that number is certain; the rest is a probability. Pairs of documents with an open probability
-exchange it at random, measured in words, until one of the two is settled at 0 or 1 copies. The
+exchange it at random, measured in words, until one of the two is settled at 0 or 1 copies. Long
+documents go first, so the one that stays open at the end is likely short. The
 expected copies of each document stay what they were, and the words a source gives stay exactly at
 its target, up to the last open document.
 
@@ -17,7 +18,7 @@ its own, ordered last; repeated rows are documents of their own; an empty table
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def uniform(key: str, seed: int) -> Column:
+    """A number in [0, 1) that depends on ``key`` and ``seed`` alone."""
+    return F.xxhash64(F.lit(f"draw {seed}"), key).bitwiseAND(F.lit(2**52 - 1)) / 2.0**52
+
+
 def share_targets(sizes: dict, weights: dict, most: float) -> dict:
     """Split the sum of ``sizes`` by ``weights``; no key gets over ``most`` times its size.
 
@@ -50,17 +56,17 @@ def share_targets(sizes: dict, weights: dict, most: float) -> dict:
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
-    """``(source, source_size, target)``; ``weights`` repeat over the sources by code point, null last.
+    """``(source, source_size, target, docs)``; ``weights`` repeat over the sources by code point, null last.
 
     One row per source comes to the driver, as the caps of all sources depend on each other.
     """
-    rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    rows = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs")).collect()
     ordered = sorted(rows, key=lambda r: (r["source"] is None, r["source"]))
     sizes = {i: r["size"] for i, r in enumerate(ordered)}
     targets = share_targets(sizes, {i: weights[i % len(weights)] for i in sizes}, most)
     return sized.sparkSession.createDataFrame(
-        [(r["source"], r["size"], targets[i]) for i, r in enumerate(ordered)],
-        "source string, source_size long, target double")
+        [(r["source"], r["size"], targets[i], r["docs"]) for i, r in enumerate(ordered)],
+        "source string, source_size long, target double, docs long")
 
 
 def settle(open_part: np.ndarray, words: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, int]:
@@ -91,7 +97,7 @@ def settle(open_part: np.ndarray, words: np.ndarray, draws: np.ndarray) -> tuple
 
 
 def _settle_group(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["id_hash", "words"], kind="stable").reset_index(drop=True)
+    rows = rows.sort_values(["words", "id_hash"], ascending=False, kind="stable").reset_index(drop=True)
     copies, held = settle(rows["part"].to_numpy(), rows["words"].to_numpy(), rows["draw"].to_numpy())
     rows["open"] = False
     if held >= 0:
@@ -107,7 +113,7 @@ def _settle_group(rows: pd.DataFrame) -> pd.DataFrame:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                seed: int = 17, group_rows: int = 5000) -> DataFrame:
+                seed: int = 17, group_rows: int = 1000) -> DataFrame:
     """One row per document: ``id_col, size, source_size, target, taken, copies``.
 
     ``size`` counts words; ``taken`` is ``copies * size``.
@@ -127,11 +133,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
         F.least(F.floor(rate), F.lit(int(most))).cast("bigint").alias("whole"),
         (rate - F.floor(rate)).alias("part"),
         F.xxhash64("id", F.lit(seed)).alias("id_hash"),
-        F.least(F.lit(1.0), (F.xxhash64(F.lit(seed), "id").bitwiseAND(F.lit(2**52 - 1)) / 2.0**52)).alias("draw"))
-    groups = max(1, -(-sized.count() // group_rows))
-    level = level.withColumn("group", F.pmod("id_hash", F.lit(groups)))
+        F.pmod(F.xxhash64("id", F.lit(seed)), F.ceil(F.col("docs") / group_rows)).alias("group"),
+        uniform("id", seed).alias("draw"))
+    groups = -(-(sources.agg(F.max("docs")).first()[0] or 1) // group_rows)  # of the largest source
     schema = "id {}, source string, words long, source_size long, target double, whole long, part double, " \
-             "id_hash long, draw double, group long, open boolean".format(dict(sized.dtypes)["id"])
+             "id_hash long, group long, draw double, open boolean".format(dict(sized.dtypes)["id"])
 
     settled, depth = [], 0
     while True:
@@ -145,7 +151,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
         settled.append(done.where("not open"))
         groups = -(-groups // group_rows)
         level = done.where("open").drop("open").withColumn("group", F.floor(F.col("group") / group_rows)) \
-            .withColumn("draw", F.xxhash64("id_hash", F.lit(depth)).bitwiseAND(F.lit(2**52 - 1)) / 2.0**52)
+            .withColumn("draw", uniform("id_hash", depth))
         depth += 1
     rounded = settled[0]
     for part in settled[1:]:
