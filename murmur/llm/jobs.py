@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import archive, exact_dedup, language, mixing, packing, shingle_join, url_rules, vector_dedup
+from murmur.llm import archive, context_mixing, exact_dedup, language, mixing, packing, repeats, shingle_join, url_rules, vector_dedup
 from murmur.session import fresh_dir
 
 
@@ -73,3 +73,15 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 4-word shingles overlap by 85 per cent or more."""
     return shingle_join.near_duplicate_texts(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document is predicted by a model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", language.held_out(F.col("doc_id"), 10).alias("held_out"))
+    return context_mixing.score_texts(docs)

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.session import fresh_dir
@@ -163,3 +163,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
                                                F.lit(0).cast("bigint").alias("taken"),
                                                F.lit(0).cast("bigint").alias("copies"))
     return taken.unionByName(wordless)
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0,
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, columns unchanged."""
+    keyed = docs.withColumn("_mix_key", F.xxhash64(id_col, text_col, source_col))
+    copies = (mix_sources(keyed, weights, most, "_mix_key", text_col, source_col)
+              .groupBy("_mix_key").agg(F.sum("copies").alias("_copies")).where("_copies > 0"))
+    repeats = Window.partitionBy("_mix_key").orderBy(F.lit(1))  # equal rows share their copies
+    taken = keyed.join(copies, "_mix_key").withColumn("_nth", F.row_number().over(repeats)).where("_nth = 1")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies"))).select(
+        *[F.col(f"`{c}`") for c in docs.columns])

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from murmur.llm.words import WordHashes, shingle_set
 from murmur.operators.graph import component_labels
+from murmur.operators.joins import broadcast_if_small
 from murmur.session import fresh_dir
 
 
@@ -42,17 +43,19 @@ def _batches(docs: DataFrame, make, schema: str) -> DataFrame:
     return docs.mapInPandas(run, schema)
 
 
-def frequent_shingles(docs: DataFrame, size: int, often: int = 4, least: int = 16, most: int = 1_000_000) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, size: int, often: int = 2500, least: int = 16, most: int = 1_000_000) -> np.ndarray:
     """Shingles that many texts hold, sorted; at most ``most``, the most frequent ones.
 
+    A batch reports those that two of its texts hold, or one in ``often``.
     They only decide the order within sets. An incomplete list costs time, never a link.
     """
-    def count(_, texts) -> pd.DataFrame:
+    def count(ids: pd.Series, texts) -> pd.DataFrame:
         distinct = {s.tobytes(): s for s in (shingle_set(words, size) for words in texts)}
         every = np.sort(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]))
         starts = np.flatnonzero(np.concatenate([[len(every) > 0], every[1:] != every[:-1]])[:len(every)])
         times = np.diff(np.append(starts, len(every)))
-        return pd.DataFrame({"shingle": every[starts[times >= often]].view(np.int64), "n": times[times >= often]})
+        held = times >= max(2, len(ids) / often)
+        return pd.DataFrame({"shingle": every[starts[held]].view(np.int64), "n": times[held]})
 
     found = (_batches(docs, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(most).select("shingle"))
@@ -162,5 +165,5 @@ def _sets_of(rows: DataFrame, linkable: DataFrame, pairs: DataFrame, size: int)
     def sets(keys: pd.Series, texts) -> pd.DataFrame:
         return pd.DataFrame({"key": keys, "shingles": [shingle_set(words, size).view(np.int64) for words in texts]})
 
-    texts = rows.join(one, "id").select(F.col("key").alias("id"), "text")
+    texts = rows.join(broadcast_if_small(one), "id").select(F.col("key").alias("id"), "text")
     return _batches(texts, sets, "key binary, shingles array<long>").dropDuplicates(["key"])
