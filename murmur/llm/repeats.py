@@ -158,7 +158,7 @@ def cut_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes,
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   gram: int = 64) -> DataFrame:
+                   gram: int = 100) -> DataFrame:
     """One row per document: ``id_col, n_bytes, n_removed, n_spans, kept_sha256, kept``.
 
     ``kept`` holds the remaining bytes, or null where nothing was removed.
