@@ -111,11 +111,13 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_distinct_hashtags(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per creation day: a HyperLogLog++ estimate of distinct hashtags and the exact tweet count."""
     usable = tw.usable_messages(_messages(spark, data_dir)).where(F.col("created_at").isNotNull())
-    days = usable.select(F.to_date("created_at").alias("day"), "tweet_id",
-                         F.explode_outer(tx.word_hashtags(F.col("text"))).alias("tag"))
-    return days.groupBy("day").agg(
-        F.approx_count_distinct("tag", rsd).alias("distinct_tags"),
-        F.countDistinct("tweet_id").alias("tweets"))
+    day = F.to_date("created_at").alias("day")
+    # Counted apart: one aggregation would keep a sketch for every tweet.
+    tweets = usable.select(day, "tweet_id").groupBy("day").agg(F.countDistinct("tweet_id").alias("tweets"))
+    tags = (usable.select(day, F.explode(tx.word_hashtags(F.col("text"))).alias("tag"))
+            .groupBy("day").agg(F.approx_count_distinct("tag", rsd).alias("distinct_tags")))
+    return tweets.join(tags, "day", "left").select(
+        "day", F.coalesce("distinct_tags", F.lit(0)).alias("distinct_tags"), "tweets")
 
 
 def business_tip_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ gets a private temporary folder, so that tests and notebooks run without configu
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,19 +63,3 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work folder, unique to this call."""
     return f"{work_dir(spark)}/murmur/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain Python file calls can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path; other file systems create it on write."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)

@@ -103,16 +103,20 @@ def table_path(data_dir: str, name: str) -> str:
 TEXT_TABLES = {"tips", "comments", "tweet_messages"}
 
 
+# A text table of at least so many splits is never shuffled for the sake of idle cores.
+ENOUGH_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's cores when it yields fewer partitions.
+    """Round-robin a small scan over the session's cores when it yields fewer partitions.
 
     A table stored as one file with one row group is read by a single task, which leaves
-    the CPU-heavy tokenisers on one core. A large table is read in many splits and passes
-    through unchanged, so this never adds a shuffle at scale. Filters and column pruning
+    the CPU-heavy tokenisers on one core. A table of ``ENOUGH_SPLITS`` splits passes through
+    unchanged, however many cores there are. Filters and column pruning
     still reach the scan below the repartition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, ENOUGH_SPLITS) else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
