@@ -34,6 +34,10 @@ from murmur.operators.joins import broadcast_if_small
 from murmur.session import fresh_dir
 
 
+def set_digest(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _batches(docs: DataFrame, make, schema: str) -> DataFrame:
     """Apply ``make(ids, sets)`` to the shingle sets of every batch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,7 +100,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
             at = np.minimum(np.searchsorted(late, found), max(len(late) - 1, 0))
             common = late[at] == found if len(late) else np.zeros(n, bool)
             first = np.concatenate([found[~common], found[common]])[:n - -(-n * percent // 100) + 1] if n else found
-            out.append((key, n, blake2b(found.tobytes(), digest_size=16).digest(), int(n - common.sum()), first.view(np.int64)))
+            out.append((key, n, set_digest(found), int(n - common.sum()), first.view(np.int64)))
         return pd.DataFrame(out, columns=["id", "n", "key", "rare", "first"])
 
     _batches(rows, describe, f"id {id_type}, n long, key binary, rare long, first array<long>").write.parquet(f"{path}/sets")
@@ -163,7 +167,9 @@ def _sets_of(rows: DataFrame, linkable: DataFrame, pairs: DataFrame, size: int)
     one = linkable.join(asked, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
 
     def sets(keys: pd.Series, texts) -> pd.DataFrame:
-        return pd.DataFrame({"key": keys, "shingles": [shingle_set(words, size).view(np.int64) for words in texts]})
+        # Rows that share an id can hold other texts: only the set that was asked for counts.
+        found = [(key, shingle_set(words, size)) for key, words in zip(keys, texts, strict=True)]
+        return pd.DataFrame([(key, s.view(np.int64)) for key, s in found if set_digest(s) == key], columns=["key", "shingles"])
 
     texts = rows.join(broadcast_if_small(one), "id").select(F.col("key").alias("id"), "text")
     return _batches(texts, sets, "key binary, shingles array<long>").dropDuplicates(["key"])

@@ -174,6 +174,13 @@ def test_shingle_groups_match_all_pairs(docs, none):
     assert shingle_join.near_duplicate_texts(none).count() == 0
 
 
+def test_rows_that_share_an_id_link_by_their_own_texts(spark):
+    one, other = " ".join(f"a{i}" for i in range(90)), " ".join(f"b{i}" for i in range(90))
+    rows = [(1, one), (1, other), (1, other), (2, one + " end"), (3, other + " end")]
+    found = shingle_join.near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def _word_level_tokenizer():
     vocabulary = {w: i + 2 for i, w in enumerate(sorted({w for d in DOCS for w in (d[1] or "").split()}))}
     return json.dumps({"version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
