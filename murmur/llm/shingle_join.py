@@ -72,7 +72,8 @@ def required_overlap(a: Column, b: Column, percent: int) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``(a, b)`` pairs whose sets reach the threshold."""
+    """The ``(a, b)`` pairs whose sets reach the threshold; repeated rows may repeat a set."""
+    sets = sets.dropDuplicates(["key"])  # dealt by key as the joins need it, so the sets move once
     side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
@@ -172,4 +173,4 @@ def _sets_of(rows: DataFrame, linkable: DataFrame, pairs: DataFrame, size: int)
         return pd.DataFrame([(key, s.view(np.int64)) for key, s in found if set_digest(s) == key], columns=["key", "shingles"])
 
     texts = rows.join(broadcast_if_small(one), "id").select(F.col("key").alias("id"), "text")
-    return _batches(texts, sets, "key binary, shingles array<long>").dropDuplicates(["key"])
+    return _batches(texts, sets, "key binary, shingles array<long>")
