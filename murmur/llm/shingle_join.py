@@ -54,12 +54,19 @@ def frequent_shingles(docs: DataFrame, size: int, often: int = 2500, least: int
     They only decide the order within sets. An incomplete list costs time, never a link.
     """
     def count(ids: pd.Series, texts) -> pd.DataFrame:
-        distinct = {s.tobytes(): s for s in (shingle_set(words, size) for words in texts)}
-        every = np.sort(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]))
-        starts = np.flatnonzero(np.concatenate([[len(every) > 0], every[1:] != every[:-1]])[:len(every)])
-        times = np.diff(np.append(starts, len(every)))
-        held = times >= max(2, len(ids) / often)
-        return pd.DataFrame({"shingle": every[starts[held]].view(np.int64), "n": times[held]})
+        need = max(2, -(-len(ids) // often))
+        distinct = {}
+        for words in texts:
+            found = shingle_set(words, size)
+            distinct.setdefault(set_digest(found), found)
+        every = np.concatenate([np.zeros(0, np.uint64), *distinct.values()])
+        distinct.clear()
+        every.sort()
+        # In sorted order, a value held ``need`` times equals the one ``need - 1`` places on.
+        ahead = every[need - 1:]
+        common = np.unique(ahead[ahead == every[:len(ahead)]])
+        times = np.searchsorted(every, common, "right") - np.searchsorted(every, common, "left")
+        return pd.DataFrame({"shingle": common.view(np.int64), "n": times})
 
     found = (_batches(docs, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(most).select("shingle"))
