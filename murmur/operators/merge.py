@@ -1,75 +1,69 @@
-"""Incremental table maintenance: keep-latest upserts and whole-partition replacement.
+"""Incremental table maintenance: keep-latest upserts and whole-month replacement.
 
-Both write with dynamic partition overwrite, so a merge rewrites only the partitions it
-touches. Replaying a batch or a dump produces the same partitions again, so merges are
-idempotent and their order does not matter.
+Merges only append, and reading picks the rows that count. A batch costs its own size whatever the
+table holds, a reader never sees half a merge, and merging something twice changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from murmur.operators.joins import broadcast_if_small
 from murmur.operators.quality import validate_comments
-from murmur.session import work_dir
 
-BUCKET = "bucket"
+DELIVERIES = "month date, delivery long, load string"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def newest_rows(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per ``key``: that with the greatest ``version``."""
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*rows.columns), version).alias("_row"))
+    return newest.select("_row.*")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column).parquet(path))
+def upsert_latest(batch: DataFrame, table_path: str, key: str = "user_id", version: str = "updated_at") -> None:
+    """Merge ``batch`` into a table that keeps the newest row per ``key``."""
+    newest_rows(batch, key, version).write.mode("append").parquet(table_path)
 
 
-def upsert_latest(batch: DataFrame, table_path: str, key: str = "user_id", version: str = "updated_at",
-                  buckets: int = 64) -> None:
-    """Merge ``batch`` into a table holding the newest row per ``key``.
+def current_rows(spark: SparkSession, table_path: str, key: str = "user_id", version: str = "updated_at") -> DataFrame:
+    """The upserted table: the newest row per key.
 
-    The table is partitioned by a hash bucket of the key. Only the buckets the batch touches
-    are read, merged and rewritten; a row with an older or equal version never replaces the
-    stored one. The merged buckets are checkpointed before the write, so the write does not
-    read the partitions it replaces.
+    Older rows stay in the files. To drop them, write this result to a new folder and go on there.
     """
-    spark = batch.sparkSession
-    work_dir(spark)
-    incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))).withColumn("_pref", F.lit(0))
-    current = _read(spark, table_path)
-    rows = incoming
-    if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        kept = current.join(F.broadcast(touched), BUCKET, "left_semi").withColumn("_pref", F.lit(1))
-        rows = kept.unionByName(incoming)
-    cols = [c for c in rows.columns if c not in ("_pref",)]
-    merged = (rows.groupBy(key)
-              .agg(F.max_by(F.struct(*cols), F.struct(version, "_pref")).alias("_r"))
-              .select("_r.*")
-              .checkpoint())
-    _overwrite_partitions(merged, table_path, BUCKET)
-
-
-def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
-
-
-def merge_month_dump(dump: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Replace the month(s) a dump covers with its valid, de-duplicated rows.
-
-    Invalid rows go to ``quarantine_path`` with a reason, overwritten per dump.
+    return newest_rows(spark.read.parquet(table_path), key, version)
+
+
+def _deliveries(spark: SparkSession, table_path: str) -> DataFrame:
+    try:
+        return spark.read.schema(DELIVERIES).parquet(f"{table_path}/deliveries")
+    except AnalysisException:
+        return spark.createDataFrame([], DELIVERIES)
+
+
+def merge_month_dump(dump: DataFrame, month: date, table_path: str, quarantine_path: str) -> None:
+    """Replace the comments of ``month`` (its first day, UTC) with the valid rows of ``dump``.
+
+    A dump without valid rows leaves the month empty. Invalid rows go to ``quarantine_path`` with a
+    reason, under the name of their load; valid rows of other months are left out. The delivery is
+    recorded after its rows are written, so an interrupted merge leaves the table as it was. One
+    merge may run at a time.
     """
+    spark = dump.sparkSession
     clean, bad = validate_comments(dump)
-    _overwrite_partitions(clean, table_path, "month")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    load = f"dump-{uuid.uuid4().hex}"
+    clean.where(F.col("month") == F.lit(month)).write.parquet(f"{table_path}/rows/load={load}")
+    bad.write.parquet(f"{quarantine_path}/load={load}")
+    last = _deliveries(spark, table_path).agg(F.max("delivery")).first()[0] or 0
+    spark.createDataFrame([(month, last + 1, load)], DELIVERIES).write.mode("append").parquet(f"{table_path}/deliveries")
 
 
 def merged_comments(spark: SparkSession, table_path: str) -> DataFrame:
-    cols = ["comment_id", "subreddit", "author", "body", "score", "created_utc", "month"]
-    return spark.read.parquet(table_path).select(*cols)
+    """Comments of the last delivery of every month."""
+    loads = _deliveries(spark, table_path).groupBy("month").agg(F.max_by("load", "delivery").alias("load")).select("load")
+    rows = spark.read.parquet(f"{table_path}/rows").join(broadcast_if_small(loads), "load", "left_semi")
+    return rows.select("comment_id", "subreddit", "author", "body", "score", "created_utc", "month")
