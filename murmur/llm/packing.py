@@ -45,11 +45,11 @@ class WordTokens:
 
     def __call__(self, text: str) -> bytes:
         words = text.encode().split()
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) > self.most_words:
                 self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
         return b"".join(map(self.known.__getitem__, words))
 
