@@ -7,6 +7,7 @@ texts share, but most of it is never needed:
 * Texts with the same shingle set are one row of the incidence.
 * Sets are ordered with frequent shingles last. Two sets that are similar enough must share one of
   the first ``n - ceil(threshold * n) + 1`` shingles of each, so only those columns are multiplied.
+* Groups of texts that share too few of these columns for any two of their texts are discarded first.
 * The overlaps counted there bound the whole overlap from above; pairs whose bound is below what
   their sizes require are discarded, and the sets of the others are intersected.
 * Long columns are first compared with one text each, the most typical. What that links is one
@@ -25,7 +26,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.llm.words import WordHashes, shingle_set
@@ -88,6 +89,24 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= union * percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _enough_columns(meet: DataFrame, percent: int) -> DataFrame:
+    """Columns of the group pairs that share as many as a pair of their texts would need.
+
+    Two texts of ``s <= t`` shingles need more than ``(s + t) * percent / (100 + percent) - t * percent / 100``
+    common columns, and share at most those that their groups share. So a large group isn't
+    compared text by text with others that only have a passage in common with it.
+    """
+    both = Window.partitionBy("a_group", "b_group")
+
+    def needed(small: str, large: str) -> Column:
+        s, t = F.min(small).over(both), F.max(large).over(both)
+        return (s + t) * percent / F.lit(100 + percent) - t * percent / F.lit(100)
+
+    return (meet.withColumn("shared", F.count(F.lit(1)).over(both))
+            .withColumn("needed", F.least(needed("a_low", "b_high"), needed("b_low", "a_high")))
+            .where("shared > needed - 0.001"))
+
+
 def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                          percent: int = 80, long_column: int = 32) -> DataFrame:
     """One row per document: ``id_col, n_shingles, component_id``.
@@ -143,6 +162,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     left, right = (heads.select("shingle", *[F.col(c).alias(f"{s}_{c}") for c in ("group", "low", "high")]) for s in "ab")
     meet = left.join(right, "shingle").where("a_group < b_group").where(
         (F.col("a_high") * 100 >= F.col("b_low") * percent) & (F.col("b_high") * 100 >= F.col("a_low") * percent))
+    meet = _enough_columns(meet, percent)
     a, b = (cells.select("shingle", F.col("group").alias(f"{s}_group"), F.col("key").alias(s), F.col("n").alias(f"{s}_n"),
                          F.col("m").alias(f"{s}_m")) for s in "ab")
     overlaps = (meet.select("shingle", "a_group", "b_group").join(a, ["shingle", "a_group"]).join(b, ["shingle", "b_group"])
