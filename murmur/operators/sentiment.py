@@ -145,11 +145,9 @@ def topic_matches(records: DataFrame, tokens: Column, topic_tags: DataFrame,
                   keep: list[str] | None = None) -> DataFrame:
     """``(keep..., topic)``: one row per token equal (lower-cased) to a tag of a topic.
 
-    Only `#` tokens can match, so they are filtered before the explode; the topic table is a
-    reference table, broadcast after a size check.
+    The topic table is a reference table, broadcast after a size check.
     """
     keep = keep or []
     topics = broadcast_if_small(topic_tags.select("topic", "tag"))
-    tags = F.filter(F.transform(tokens, lambda t: F.lower(t)), lambda t: t.startswith("#"))
-    exploded = records.select(*keep, F.explode(tags).alias("tag"))
+    exploded = records.select(*keep, F.explode(F.transform(tokens, lambda t: F.lower(t))).alias("tag"))
     return exploded.join(topics, "tag").select(*keep, "topic")

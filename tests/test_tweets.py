@@ -116,3 +116,10 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(rows_of(job(spark, data_dir)), duck(data_dir).sql(sql).fetchall())
+
+
+def test_topic_tags_match_without_hash_sign(spark):
+    records = spark.createDataFrame([(1, ["Rain", "#Sun", "rain"]), (2, ["snow"])], "id long, tokens array<string>")
+    topics = spark.createDataFrame([("weather", "rain"), ("weather", "#sun")], "topic string, tag string")
+    got = sentiment.topic_matches(records, F.col("tokens"), topics, keep=["id"])
+    assert rows_of(got) == [(1, "weather")] * 3
