@@ -159,6 +159,22 @@ def test_context_mixing_base_and_gain(docs, none):
     assert context_mixing.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_followers_are_counted_over_all_blocks(spark):
+    # "a" is followed by "c" three times in one text, and by "b" twice in each of four others.
+    rows = [(0, "a c a c a c", False)] + [(i, f"a b a b x{i}", False) for i in range(1, 5)] + [(5, "a b", True), (6, "a c", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    split, whole = ({r.doc_id: r.score for r in context_mixing.score_texts(docs, block_tokens=n).collect()} for n in (1, 1000))
+    assert split == pytest.approx(whole)
+    assert split[5] > split[6]
+
+
+def test_evidence_has_no_largest_count():
+    context, follower = np.array([7, 7, 7, 8]), np.array([1, 2, 1, 3])
+    found = context_mixing.best_followers(context, follower, np.array([30_000, 50_000, 2**40, 1]))
+    assert {k: v.tolist() for k, v in found.items()} == {
+        "id": [7, 8], "follower": [1, 3], "times": [2**40 + 30_000, 1], "total": [2**40 + 80_000, 1]}
+
+
 def test_shingle_groups_match_all_pairs(docs, none):
     sets = {}
     for i, text, *_ in DOCS:
