@@ -18,8 +18,14 @@ from murmur.session import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those unlike every language of the labelled documents."""
-    found = language.identify_languages(docs, language.fit_centroids(docs))
+    """Drop documents without letters and those unlike every language of the labelled documents.
+
+    Without labelled documents there is no language to compare with, and all that have letters stay.
+    """
+    model = language.fit_centroids(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     return found.where("NOT rejected").select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from murmur.llm import (archive, context_mixing, exact_dedup, language, mixing, packing, repeats, shingle_join,
                         url_rules, vector_dedup)
 
@@ -142,6 +143,12 @@ def test_languages_of_unseen_texts(docs, none):
     assert language.identify_languages(docs, language.fit_centroids(none)).where("lang_pred != 'und'").count() == 0
 
 
+def test_unlabelled_documents_stay_if_they_have_letters(spark, docs):
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, *_ in DOCS if i not in (44, 45, 46)]
+    assert kept.columns == docs.columns
+
+
 def test_context_mixing_base_and_gain(docs, none):
     held = F.col("doc_id") % 5 == 0
     found = context_mixing.score_texts(docs.withColumn("held_out", held), block_tokens=500).collect()
