@@ -35,10 +35,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    classes = shingle_join.near_duplicate_texts(docs)
-    dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    # Different texts can share an id, so a row's key is its id and its text's hash. Keys sort like the ids, null last.
+    ordered_id = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(F.lit(-2**63))), 16, "0")
+    keyed = docs.withColumn("_row", F.concat(F.coalesce(ordered_id, F.lit("null")), F.hex(F.xxhash64("text"))))
+    classes = shingle_join.near_duplicate_texts(keyed, "_row")
+    dropped = classes.where("_row != component_id").select("_row").distinct()
+    return keyed.join(broadcast_if_small(dropped), "_row", "left_anti").select(*docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

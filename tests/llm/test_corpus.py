@@ -204,6 +204,13 @@ def test_rows_that_share_an_id_link_by_their_own_texts(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
 
 
+def test_only_the_near_copy_goes_of_rows_that_share_an_id(spark):
+    one, other = " ".join(f"a{i}" for i in range(90)), " ".join(f"b{i}" for i in range(90))
+    rows = [(-1, one), (2, one + " end"), (2, other), (None, one + " null")]
+    kept = corpus_pipeline.distinct_contents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(-1, one), (2, other)]
+
+
 def _word_level_tokenizer():
     vocabulary = {w: i + 2 for i, w in enumerate(sorted({w for d in DOCS for w in (d[1] or "").split()}))}
     return json.dumps({"version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
