@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import archive, context_mixing, exact_dedup, language, mixing, packing, repeats, shingle_join, url_rules, vector_dedup
+from murmur.llm import archive, context_mixing, exact_dedup, language, mixing, packing, repeats, secrets, shingle_join, url_rules, vector_dedup
 from murmur.session import fresh_dir
 
 
@@ -85,3 +85,18 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select(
         "doc_id", "text", language.held_out(F.col("doc_id"), 10).alias("held_out"))
     return context_mixing.score_texts(docs)
+
+
+def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in every document."""
+    def text(kinds: list[str]):
+        chosen = F.filter("spans", lambda s: s["kind"].isin(kinds))
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = ["assign", "access", "hex"]
+    return secrets.scan_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, base), F.sha2(text(base), 256).alias("base_sha256"), text([*base, "guess"]).alias("spans"),
+        count("guess"))
