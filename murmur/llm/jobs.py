@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import archive, context_mixing, exact_dedup, language, mixing, packing, repeats, secrets, shingle_join, url_rules, vector_dedup
+from murmur.llm import (archive, context_mixing, exact_dedup, language, mixing, packing, repeats, secrets, shingle_join,
+                        url_rules, vector_dedup)
 from murmur.session import fresh_dir
 
 

@@ -37,6 +37,7 @@ _DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _LOOKALIKES = str.maketrans("4@310$57", "aaeiosst")
 _LONGEST_PERIOD = 8
+_WORD_LENGTHS = 3, 30  # of the words that are tried; a longer one is put together from parts
 
 
 def _neighbours() -> set[str]:
@@ -58,6 +59,13 @@ def _tries(character: str) -> float:
     return 2.0
 
 
+def _capitals(word: str) -> float:
+    """Cost of the places of capital letters: none, the first letter only, or any."""
+    if word == word.lower():
+        return 0.0
+    return log10(2) if word[1:] == word[1:].lower() else len(word) * log10(2)
+
+
 def segments(value: str, ranks: Mapping[str, int], longest_word: int) -> Iterator[tuple[int, int, float]]:
     """``(start, end, cost)`` of everything that a part of ``value`` can be guessed as, by start."""
     plain = "".join(c.lower() if c.isascii() else c for c in value)
@@ -73,12 +81,11 @@ def segments(value: str, ranks: Mapping[str, int], longest_word: int) -> Iterato
             copied[period][i] = copied[period][i + 1] + 1 if plain[i] == plain[i - period] else 0
     for i in range(n):
         yield i, i + 1, _tries(value[i])
-        for j in range(i + 3, min(n, i + longest_word) + 1):
-            capitals = 0 if value[i:j] == plain[i:j] else log10(2) if value[i + 1:j] == plain[i + 1:j] else (j - i) * log10(2)
-            if plain[i:j] in ranks:
-                yield i, j, log10(ranks[plain[i:j]]) + capitals
-            if read[i:j] != plain[i:j] and read[i:j] in ranks:
-                yield i, j, log10(ranks[read[i:j]]) + capitals + log10(4)
+        for j in range(i + _WORD_LENGTHS[0], min(n, i + longest_word) + 1):
+            if rank := ranks.get(plain[i:j]):
+                yield i, j, log10(rank) + _capitals(value[i:j])
+            elif rank := ranks.get(read[i:j]):
+                yield i, j, log10(rank) + _capitals(value[i:j]) + log10(4)
         if date := _DATE.match(value, i):
             yield i, date.end(), log10(150) if date.end() == i + 4 else log10(150 * 365 * 4)
         for period in range(1, _LONGEST_PERIOD + 1):
@@ -97,8 +104,9 @@ def guess_cost(value: str, ranks: Mapping[str, int], longest_word: int) -> float
 
 
 def word_ranks(docs: DataFrame, text_col: str = "text", most_words: int = 20_000) -> dict[str, int]:
-    """Rank by frequency, from 1, of the commonest words of at least three letters."""
-    words = docs.select(F.explode(letter_runs(F.col(text_col).cast("string"))).alias("word")).where(F.length("word") >= 3)
+    """Rank by frequency, from 1, of the commonest words of 3 to 30 letters."""
+    words = (docs.select(F.explode(letter_runs(F.col(text_col).cast("string"))).alias("word"))
+             .where(F.length("word").between(*_WORD_LENGTHS)))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_words)
     return {row["word"]: rank for rank, row in enumerate(top.collect(), 1)}
 
