@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.spelling import letter_runs
+from murmur.operators.ranking import global_rank
 
 KINDS = ("assign", "access", "hex", "guess")
 _NAMED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
@@ -107,8 +108,8 @@ def word_ranks(docs: DataFrame, text_col: str = "text", most_words: int = 20_000
     """Rank by frequency, from 1, of the commonest words of 3 to 30 letters."""
     words = (docs.select(F.explode(letter_runs(F.col(text_col).cast("string"))).alias("word"))
              .where(F.length("word").between(*_WORD_LENGTHS)))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_words)
-    return {row["word"]: rank for rank, row in enumerate(top.collect(), 1)}
+    ranked = global_rank(words.groupBy("word").count(), [F.desc("count"), F.asc("word")])
+    return {row["word"]: row["rank"] for row in ranked.where(F.col("rank") <= most_words).collect()}
 
 
 def find_secrets(text: str, cost, least_cost: float) -> list[dict]:
