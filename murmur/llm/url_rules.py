@@ -29,13 +29,13 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def url_host(url: Column) -> Column:
     """After the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
-    host = F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)
+    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
     return F.translate(F.coalesce(host, F.lit("")), _UPPER, _LOWER)
 
 
 def url_path(url: Column) -> Column:
     """From the end of the host up to ``?``, ``#`` or the end; else empty."""
-    return F.coalesce(F.regexp_extract(url, r"^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:

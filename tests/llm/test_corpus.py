@@ -85,7 +85,7 @@ def test_archive_round_trip(spark, tmp_dir):
 
 def test_url_rules_match_a_loop(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
-    urls = ["http://example.com/en/1", "https://WWW.Example.com/en/?q", "http://a.www.example.com/en/x/", "http://notexample.com/en/",
+    urls = ["http://example.com/en/1", "x\ny://Example.com/en/1", "http://a.net/\nfr?\n", "https://WWW.Example.com/en/?q", "http://a.www.example.com/en/x/", "http://notexample.com/en/",
             "http://com/", "http://x.com", "http://a.net/es/1", "http://a.net/es", "http://a.org/es/#f", None, "no scheme", "http://",
             "x://y.com/p://example.com/en/"]
     frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
