@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
+from murmur.operators.joins import broadcast_if_small
 
 PARSED_FIELDS = ["text", "lang", "created_at", "screen_name", "lon", "lat"]
 
@@ -72,9 +73,7 @@ def matches_filter(track: Sequence[str] | None = None, languages: Sequence[str]
         tokens = F.transform(tx.split_whitespace(F.col("text")), lambda t: F.lower(t))
         where.append(F.arrays_overlap(tokens, terms))
     if box:
-        west, south, east, north = box
-        where.append(F.coalesce(F.col("lon").between(west, east) & F.col("lat").between(south, north),
-                                F.lit(False)))
+        where.append(in_box(box))
     cond = F.lit(True)
     if where:
         cond = where[0] if len(where) == 1 else (where[0] | where[1])
@@ -83,6 +82,24 @@ def matches_filter(track: Sequence[str] | None = None, languages: Sequence[str]
     return F.coalesce(cond, F.lit(False))
 
 
+def in_box(box: Sequence[float]) -> Column:
+    """Whether the coordinates lie in (west, south, east, north), bounds inclusive."""
+    west, south, east, north = box
+    return F.coalesce(F.col("lon").between(west, east) & F.col("lat").between(south, north), F.lit(False))
+
+
+def mentioning(tweets: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows with a whitespace token equal to a ``tag`` of ``terms``, ignoring case; each row once.
+
+    The terms are joined, so their number has no limit.
+    """
+    tokens = F.array_distinct(F.transform(tx.split_whitespace(F.col("text")), lambda t: F.lower(t)))
+    numbered = tweets.withColumn("_row", F.monotonically_increasing_id())
+    tagged = numbered.select("*", F.explode(tokens).alias("_token"))
+    wanted = broadcast_if_small(terms.select(F.lower("tag").alias("_token")).distinct())
+    return tagged.join(wanted, "_token", "left_semi").dropDuplicates(["_row"]).select(*tweets.columns)
+
+
 def open_hashtag_counts(records: DataFrame, by: Sequence[str] = (), line: str = "line") -> DataFrame:
     """``(by..., tag, n)``: tokens split on single spaces that contain `#`, case kept."""
     tags = records.select(*by, F.explode(tx.open_hashtags(F.col(line))).alias("tag"))

@@ -16,6 +16,7 @@ from murmur.operators import quality, sentiment, tweets as tw
 from murmur.session import fresh_dir
 from murmur.sources.files import sorted_text_sink
 from murmur.sources.tables import read_table
+from murmur.streaming import captures
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,28 +53,42 @@ def filter_tweets(spark: SparkSession, data_dir: str, track: Sequence[str] | Non
     return picked.select("tweet_id", "lang", "lon", "lat", "text")
 
 
-def _tracked_terms(spark: SparkSession, data_dir: str) -> list[str]:
-    """Every tag of the watched and topic tag tables (two bounded reference tables)."""
-    tags = (read_table(spark, data_dir, "watch_tags").select("tag")
+def tracked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``tag`` of the watched and topic tag tables."""
+    return (read_table(spark, data_dir, "watch_tags").select("tag")
             .unionByName(read_table(spark, data_dir, "topic_tags").select("tag")).distinct())
-    if tags.limit(100_001).count() > 100_000:
-        raise ValueError("more than 100000 tracked terms")
-    return sorted(r.tag for r in tags.collect())
 
 
 def tweet_capture(spark: SparkSession, data_dir: str, track: Sequence[str] | None = None,
                   languages: Sequence[str] | None = ("en",), box: Sequence[float] | None = None,
                   output: str | None = None) -> DataFrame:
-    """Select raw deliveries and forward their text lines, in arrival order, as text files."""
-    terms = list(track) if track is not None else _tracked_terms(spark, data_dir)
+    """Select raw deliveries and forward their text lines, in arrival order, as text files.
+
+    Without ``track`` the watched and topic tags are tracked.
+    """
     usable = tw.usable_messages(_messages(spark, data_dir))
-    picked = usable.where(tw.matches_filter(terms, languages, box))
+    if track is not None:
+        picked = usable.where(tw.matches_filter(track, languages, box))
+    else:
+        spoken = usable.where(tw.matches_filter(languages=languages))
+        inside = tw.in_box(box) if box else F.lit(False)
+        picked = tw.mentioning(spoken.where(~inside), tracked_terms(spark, data_dir))
+        if box:
+            picked = picked.unionByName(spoken.where(inside))
     out = tw.lines(picked, keep=["received_at"])
     sorted_text_sink(out, output or fresh_dir(spark, "tweet_capture"), F.col("line"),
                      ["received_at", "tweet_id", "line_no"])
     return out.select("tweet_id", "line_no", "line")
 
 
+def captured_feed_hashtags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Capture the tracked part of the feed as text, then count hashtags and score topics from that text."""
+    out = output or fresh_dir(spark, "captured_feed")
+    tweet_capture(spark, data_dir, output=f"{out}/lines")
+    lexicon = sentiment.load_lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
+    return captures.count_captured_lines(spark, f"{out}/lines", read_table(spark, data_dir, "topic_tags"), lexicon, out)
+
+
 def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every distinct tweet: links, emoticons, hashtags, handles, words, symbols."""
     return _distinct(spark, data_dir).select("tweet_id", tx.tweet_tokens(F.col("text")).alias("tokens"))
@@ -195,3 +210,9 @@ s AS (SELECT * FROM u WHERE lang = 'en' AND EXISTS (
 SELECT tweet_id, unnest(range(len(regexp_split_to_array(text, '\r\n|\r|\n'))))::INT AS line_no,
        unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM s
 """
+
+CAPTURED_FEED_HASHTAGS_SQL = f"""
+WITH c AS ({TWEET_CAPTURE_SQL}),
+h AS (SELECT unnest(string_split(line, ' ')) AS tag FROM c)
+SELECT tag, count(*)::BIGINT AS n FROM h WHERE contains(tag, '#') GROUP BY tag
+"""

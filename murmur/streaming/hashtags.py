@@ -1,10 +1,10 @@
-"""Streaming hashtag counts over a feed of raw tweet messages.
+"""Streaming hashtag counts over a feed of raw tweet messages or of captured text lines.
 
 Every usable delivery counts (redeliveries too); records are the lines of a tweet's text.
 
-- Running counts keep one state row per tag and run in update mode: each batch appends only the
-  tags it touched to a change log, and the top ten is maintained from the previous top ten and
-  the batch's updates, so no step ever rewrites or sorts the whole state.
+- Running counts keep one state row per tag and run in update mode: each batch records only the
+  tags it touched in a ledger that merges itself now and then, and the top ten is maintained from
+  the previous top ten and the batch's updates, so no batch sorts the whole state.
 - Watched-tag counts filter to the watch list before aggregating, so their state is bounded by
   that list and complete mode is cheap; zeros for unseen tags are filled per snapshot.
 - Windowed counts use the event time with a watermark, so old windows leave the state.
@@ -24,13 +24,19 @@ from pyspark.sql.streaming import StreamingQuery
 from murmur.functions import text as tx
 from murmur.operators import tweets as tw
 from murmur.streaming import sinks
+from murmur.streaming.ledger import Ledger
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 MAX_WATCHED = 100_000
 
 
 def stream_records(messages: DataFrame) -> DataFrame:
-    """Line records of every usable delivery: ``tweet_id, received_at, created_at, line_no, line``."""
+    """Line records of every usable delivery: ``tweet_id, received_at, created_at, line_no, line``.
+
+    A feed of text lines (column ``value``) gives its lines as they are, in the one column ``line``.
+    """
+    if messages.columns == ["value"]:
+        return messages.select(F.col("value").alias("line"))
     usable = tw.usable_messages(messages)
     return tw.lines(usable, keep=["received_at", "created_at", "lang"])
 
@@ -44,7 +50,7 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str):
 
 TAG_COUNTS = T.StructType([T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())])
 TOP = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("tag", T.StringType()),
-                    T.StructField("n", T.LongType())])
+                    T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def running_counts(messages: DataFrame) -> DataFrame:
@@ -53,14 +59,22 @@ def running_counts(messages: DataFrame) -> DataFrame:
     return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _merge_top(spark: SparkSession, updates: DataFrame, top_path: str, k: int) -> list:
-    """New top ``k`` from the previous top ``k`` and the batch's updated totals (<= 2k rows)."""
-    cand = updates.select("tag", "n").orderBy(F.desc("n"), F.asc("tag")).limit(k)
-    prev = sinks.read_or_none(spark, top_path, TOP)
-    if prev is not None:
-        cand = cand.unionByName(prev.select("tag", "n"))
-    best = cand.groupBy("tag").agg(F.max("n").alias("n")).orderBy(F.desc("n"), F.asc("tag")).limit(k)
-    return [(i + 1, r.tag, r.n) for i, r in enumerate(best.collect())]
+def _ledger(out: str) -> Ledger:
+    return Ledger(f"{out}/changes", TAG_COUNTS, F.max)
+
+
+def _merge_top(spark: SparkSession, out: str, batch_id: int, k: int) -> list[tuple[int, str, int, int]]:
+    """New top ``k`` from the previous top ``k`` and the batch's updated totals (<= 2k rows).
+
+    Without the top of the batch before, as after a crash while it was replaced, all totals count.
+    """
+    published = sinks.read_or_none(spark, f"{out}/top", TOP)
+    previous = [] if published is None else published.where(F.col("batch_id") >= batch_id - 1).collect()
+    updated = _ledger(out).batch(spark, batch_id) if previous else _ledger(out).totals(spark)
+    best = {r.tag: r.n for r in previous} | {
+        r.tag: r.n for r in updated.orderBy(F.desc("n"), F.asc("tag")).limit(k).collect()}
+    ranked = sorted(best.items(), key=lambda tag: (-tag[1], tag[0]))[:k]
+    return [(rank, tag, n, batch_id) for rank, (tag, n) in enumerate(ranked, 1)]
 
 
 def start_running_hashtag_counts(messages: DataFrame, out: str, checkpoint: str,
@@ -70,30 +84,29 @@ def start_running_hashtag_counts(messages: DataFrame, out: str, checkpoint: str,
 
     Printed lines hold the tag padded to 40 columns, then its total.
 
-    Outputs under ``out``: ``changes`` (per-batch updated totals) and ``top`` (current top k).
+    Outputs under ``out``: ``changes`` (the ledger of updated totals) and ``top`` (current top k).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sinks.write_changes(batch, f"{out}/changes", batch_id)
-        updates = spark.read.parquet(f"{out}/changes/batch_id={batch_id}")
-        top = _merge_top(spark, updates, f"{out}/top", k)
+        _ledger(out).add(batch, batch_id)
+        top = _merge_top(spark, out, batch_id, k)
         spark.createDataFrame(top, TOP).write.mode("overwrite").parquet(f"{out}/top")
         if echo is not None:
             echo(f"-------- batch {batch_id} --------")
-            for _, tag, n in top:
+            for _, tag, n, _ in top:
                 echo(f"{tag:<40}{n}")
 
     return _writer(running_counts(messages), checkpoint, trigger, "update").foreachBatch(handle).start()
 
 
 def running_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current ``(tag, n)`` totals from the change log of a running-count job."""
-    return sinks.latest_totals(sinks.read_changes(spark, f"{out}/changes", TAG_COUNTS), ["tag"])
+    """Current ``(tag, n)`` totals of a running-count job."""
+    return _ledger(out).totals(spark)
 
 
 def published_top(spark: SparkSession, out: str) -> DataFrame:
     """The last published top-k ``(rank, tag, n)`` of a running-count job."""
-    return spark.read.schema(TOP).parquet(f"{out}/top")
+    return spark.read.schema(TOP).parquet(f"{out}/top").drop("batch_id")
 
 
 # Watched tags ---------------------------------------------------------------------------------
@@ -168,16 +181,16 @@ def windowed_counts(messages: DataFrame, window: str = "10 minutes", lateness: s
 
 def start_windowed_hashtag_counts(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                                   window: str = "10 minutes", lateness: str = "7 hours 10 minutes") -> StreamingQuery:
-    """Run the windowed counts in update mode; each batch appends its updated window totals."""
+    """Run the windowed counts in update mode; each batch records its updated window totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changes(batch, f"{out}/changes", batch_id)
+        Ledger(f"{out}/changes", WINDOW_COUNTS, F.max).add(batch, batch_id)
 
     return _writer(windowed_counts(messages, window, lateness), checkpoint, trigger, "update") \
         .foreachBatch(handle).start()
 
 
 def window_totals(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest_totals(sinks.read_changes(spark, f"{out}/changes", WINDOW_COUNTS), ["window_start", "tag"])
+    return Ledger(f"{out}/changes", WINDOW_COUNTS, F.max).totals(spark)
 
 
 # Approximate heavy hitters ----------------------------------------------------------------------
