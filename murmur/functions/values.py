@@ -12,7 +12,7 @@ WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 INTEGER_TEXT = "^\\s*[+-]?[0-9]+\\s*$"
 
 # An hour of the check-in export: `H:00` or `HH:00`, H from 0 to 23.
-HOUR_TEXT = "^([01]?[0-9]|2[0-3]):00$"
+HOUR_TEXT = r"^([01]?[0-9]|2[0-3]):00\z"
 
 
 def round2(c: Column) -> Column:

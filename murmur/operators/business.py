@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.lists import is_restaurant, split_categories
 from murmur.functions.values import round2
+from murmur.operators.quantiles import quantiles
 
 # Category names the per-city statistics leave out, matched exactly.
 EXCLUDED_CATEGORIES = ["Restaurants", "Food"]
@@ -168,14 +169,12 @@ def _numeric_long(businesses: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_numeric(businesses: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
     long = _numeric_long(businesses, columns)
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q.alias("_q"), F.max("value").alias("max"))
-    return stats.select(
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    return stats.join(quantiles(long, "column_name", "value", [0.25, 0.5, 0.75]), "column_name").select(
         "column_name", "n", "mean", "std", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
 
 
 # Probabilities of the approximate quantile report: the deciles, then the two outer quartiles.

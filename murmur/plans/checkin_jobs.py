@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.functions.lists import split_categories
-from murmur.functions.values import WEEKDAYS, integer_text, weekday_index
+from murmur.functions.values import WEEKDAYS, hour_of_day, integer_text, weekday_index
 from murmur.operators import counting, quality
 from murmur.session import fresh_dir
 from murmur.sources.files import sorted_text_sink
@@ -66,6 +66,35 @@ def checkins_by_category_weekday(spark: SparkSession, data_dir: str) -> DataFram
                           F.col("weekday_index").cast("int"), "checkins")
 
 
+def checkins_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total check-ins per business and hour of day, whatever the weekday field holds."""
+    typed = read_table(spark, data_dir, "checkin_hours").select(
+        "business_id", hour_of_day(F.col("hour")).alias("hour_of_day"), integer_text(F.col("checkins")).alias("value"))
+    return (typed.where("hour_of_day IS NOT NULL AND value IS NOT NULL")
+            .groupBy("business_id", "hour_of_day").agg(F.sum("value").alias("checkins")))
+
+
+def business_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every listing with its tips and check-ins, written as one table that a rerun replaces.
+
+    Tips and check-ins are reduced per business before they meet the listing.
+    """
+    tips = (read_table(spark, data_dir, "tips").select("tip_id", "business_id", "likes", "tip_date").dropDuplicates(["tip_id"])
+            .groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"), F.sum("likes").alias("likes"),
+                                        F.max("tip_date").alias("last_tip")))
+    days = counted_checkins(spark, data_dir).groupBy("business_id", "weekday", "weekday_index").agg(F.sum("value").alias("value"))
+    checkins = days.groupBy("business_id").agg(
+        F.sum("value").alias("checkins"),
+        F.max_by("weekday", F.struct("value", -F.col("weekday_index"))).alias("busiest_weekday"))
+    card = (read_table(spark, data_dir, "businesses").join(tips, "business_id", "left").join(checkins, "business_id", "left")
+            .select("business_id", "name", "city", "stars", "review_count",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tips", "likes")], "last_tip",
+                    F.coalesce("checkins", F.lit(0)).alias("checkins"), "busiest_weekday"))
+    path = output or fresh_dir(spark, "business_scorecard")
+    card.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def checkin_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed check-in table; rows with a bad weekday, hour or count are quarantined."""
     clean, bad = quality.validate_checkins(read_table(spark, data_dir, "checkin_hours"))
@@ -151,3 +180,20 @@ SELECT category, rank::INT AS rank, gram, n FROM r WHERE rank <= 10
 
 
 TOP_BIGRAMS_PER_CATEGORY_SQL = _top_bigrams_sql()
+
+CHECKINS_BY_HOUR_SQL = f"""
+WITH c AS (SELECT business_id, {_DUCK_INT} AS v, string_split(hour, ':')[1] AS h FROM checkin_hours
+           WHERE regexp_full_match(hour, '([01]?[0-9]|2[0-3]):00'))
+SELECT business_id, h::INT AS hour_of_day, sum(v)::BIGINT AS checkins FROM c WHERE v IS NOT NULL GROUP BY ALL
+"""
+
+BUSINESS_SCORECARD_SQL = f"""
+WITH d AS (SELECT DISTINCT tip_id, business_id, likes, tip_date FROM tips),
+t AS (SELECT business_id, count(*) AS tips, sum(likes) AS likes, max(tip_date) AS last_tip FROM d GROUP BY business_id),
+c AS ({CHECKINS_BY_WEEKDAY_SQL}),
+w AS (SELECT business_id, sum(checkins) AS checkins, first(weekday ORDER BY checkins DESC, weekday_index) AS busiest_weekday
+      FROM c GROUP BY business_id)
+SELECT business_id, name, city, stars, review_count, coalesce(tips, 0)::BIGINT AS tips, coalesce(likes, 0)::BIGINT AS likes,
+       last_tip, coalesce(checkins, 0)::BIGINT AS checkins, busiest_weekday
+FROM businesses LEFT JOIN t USING (business_id) LEFT JOIN w USING (business_id)
+"""

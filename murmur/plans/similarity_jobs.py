@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.operators import quality
+from murmur.operators import clustering, quality
 from murmur.operators import tfidf as tv
+from murmur.operators.quantiles import quantiles
 from murmur.operators.ranking import global_rank, top_k_per_group
 from murmur.session import fresh_dir, work_dir
 from murmur.sources.files import jsonl_scan, table_name_for, table_sink
@@ -240,6 +241,22 @@ def comment_nearest_subreddit(spark: SparkSession, data_dir: str, cut: str = DEF
                       F.coalesce(F.col("cosine"), F.lit(0.0)).alias("cosine"))
 
 
+def subreddit_clusters(spark: SparkSession, data_dir: str, k: int = 10, min_length: int = 50000,
+                       vocab_size: int = 20000) -> DataFrame:
+    """Sort the kept communities into ``k`` families by their TF-IDF words."""
+    p = _fit(spark, data_dir, min_length, vocab_size)
+    found = clustering.cluster(p.normalized.withColumnRenamed(GROUP, "row"), p.kept.withColumnRenamed(GROUP, "row"), k)
+    return found.withColumnRenamed("row", GROUP)
+
+
+def subreddit_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of comments and their mean and median score per community; each comment counts once."""
+    scores = _comments(spark, data_dir).select("comment_id", GROUP, "score").dropDuplicates(["comment_id"])
+    means = scores.groupBy(GROUP).agg(F.count(F.lit(1)).alias("comments"), F.avg("score").alias("mean_score"))
+    medians = quantiles(scores, GROUP, "score", [0.5])
+    return means.join(medians, GROUP).select(GROUP, "comments", "mean_score", F.col("q")[0].alias("median_score"))
+
+
 def comment_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validated, de-duplicated comment table partitioned by UTC month; bad rows quarantined."""
     clean, bad = quality.validate_comments(_comments(spark, data_dir))
@@ -443,3 +460,10 @@ r AS (SELECT category, term, weight,
       FROM w WHERE weight > 0)
 SELECT category, rank::INT AS rank, term, weight FROM r WHERE rank <= 10
 """
+
+SUBREDDIT_SCORE_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT comment_id, subreddit, score FROM comments)
+SELECT subreddit, count(*)::BIGINT AS comments, avg(score)::DOUBLE AS mean_score,
+       quantile_cont(score::DOUBLE, 0.5) AS median_score
+FROM d GROUP BY subreddit
+"""

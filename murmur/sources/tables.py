@@ -36,6 +36,12 @@ REVIEWERS = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+PARTNER_PROFILES = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("friends", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
 TIPS = T.StructType([
     T.StructField("tip_id", T.LongType()),
     T.StructField("business_id", T.StringType()),
@@ -85,6 +91,7 @@ WATCH_TAGS = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "businesses": BUSINESSES,
     "reviewers": REVIEWERS,
+    "partner_profiles": PARTNER_PROFILES,
     "tips": TIPS,
     "checkin_hours": CHECKIN_HOURS,
     "tweet_messages": TWEET_MESSAGES,

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-PROJECT_TABLES = ["businesses", "reviewers", "tips", "checkin_hours", "tweet_messages", "comments",
+PROJECT_TABLES = ["businesses", "reviewers", "tips", "checkin_hours", "tweet_messages", "comments", "partner_profiles",
                   "sentiment_lexicon", "topic_tags", "watch_tags"]
 
 
