@@ -203,3 +203,14 @@ def column_profile(df: DataFrame) -> DataFrame:
                  F.col(f"_{i}").cast("bigint").alias("non_null"))
         for i, field in enumerate(df.schema.fields)])
     return counts.select(F.explode(entries).alias("_e")).select("_e.*")
+
+
+def value_counts_profile(df: DataFrame) -> DataFrame:
+    """``(column_name, row_count, non_null, distinct_values)`` for every column; the counts are exact."""
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        count(F.col(f"`{name}`")).alias(f"{kind}{i}")
+        for i, name in enumerate(df.columns) for kind, count in (("filled", F.count), ("distinct", F.count_distinct))])
+    entries = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col("rows").alias("row_count"), F.col(f"filled{i}").alias("non_null"),
+                 F.col(f"distinct{i}").alias("distinct_values")) for i, name in enumerate(df.columns)])
+    return counts.select(F.explode(entries).alias("e")).select("e.*")

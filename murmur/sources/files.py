@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stands for null while CSV is parsed; anything that texts can hold would turn an equal text into null.
+NEVER_IN_TEXT = "\ufdd0null\ufdd0"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              columns: Sequence[str] | None = None, multi_line: bool = False) -> DataFrame:
     """CSV with a header, doubled-quote dialect; all or the named columns.
@@ -26,6 +30,20 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df.select(*columns) if columns else df
 
 
+def typed_csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV with a header, read without loss into the columns of ``schema``, which are bound by name.
+
+    An empty field is null and ``""`` an empty text; line breaks, white space and backslashes stay as they
+    are. A missing column, files whose headers differ and values that don't fit their type are errors.
+    Quoted line breaks keep a file in one task, so large exports should come in many files.
+    """
+    text = (spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').option("multiLine", True)
+            .option("nullValue", NEVER_IN_TEXT).option("emptyValue", "").csv(path))
+    if missing := set(schema.names) - set(text.columns):
+        raise ValueError(f"no column {', '.join(sorted(missing))} in {path}")
+    return text.select(*[F.col(f"`{field.name}`").cast(field.dataType).alias(field.name) for field in schema.fields])
+
+
 def csv_positional_scan(spark: SparkSession, path: str, positions: dict[str, int],
                         multi_line: bool = False) -> DataFrame:
     """Header-less CSV read as strings; fields picked by 0-based position and named."""
