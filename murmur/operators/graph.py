@@ -9,7 +9,7 @@ Edges are undirected and distinct, stored with ``src < dst``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.lists import parse_friends
@@ -21,11 +21,12 @@ from murmur.session import work_dir
 def latest_versions(reviewers: DataFrame, key: str = "user_id", version: str = "updated_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, all columns unchanged.
 
-    ``max_by`` aggregates partially per task, so repeated versions collapse before the shuffle.
+    ``max_by`` aggregates partially per task, so repeated versions collapse before the shuffle. The
+    key is the grouping column itself, so that a filter on it moves below the aggregation.
     """
-    cols = reviewers.columns
-    latest = reviewers.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r"))
-    return latest.select("_r.*")
+    rest = [c for c in reviewers.columns if c != key]
+    latest = reviewers.groupBy(key).agg(F.max_by(F.struct(*rest), F.col(version)).alias("_r"))
+    return latest.select(*[key if c == key else f"_r.{c}" for c in reviewers.columns])
 
 
 def friend_lists(reviewers: DataFrame, substring_sentinel: bool = True) -> DataFrame:
@@ -198,3 +199,21 @@ def two_hop_counts(edges: DataFrame, hot_degree: int = 1000) -> DataFrame:
     hot_count = F.coalesce(F.col("hot_reach"), F.lit(0)) - F.when(F.col("sigma").isNotNull(), 1).otherwise(0)
     two_hop = hot_count - F.coalesce(F.col("near_hot"), F.lit(0)) + F.coalesce(F.col("light_only"), F.lit(0))
     return out.select("node", "direct", two_hop.cast("bigint").alias("two_hop"))
+
+
+def listing_periods(profiles: DataFrame) -> DataFrame:
+    """``(user_id, friend_id, listed_from, listed_until)``: every unbroken run of versions that list a friend.
+
+    ``profiles`` has one row per user and ``updated_at``. ``listed_until`` is the time of the first version
+    without the friend, null while the newest still lists it. A version whose friend text contains ``None``
+    lists nobody.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("updated_at")
+    versions = profiles.select("user_id", "friends", "updated_at", F.row_number().over(by_user).alias("version"),
+                               F.lead("updated_at").over(by_user).alias("next_at"))
+    listed = (versions.where(~F.col("friends").contains("None"))
+              .select("user_id", F.explode(parse_friends(F.col("friends"))).alias("friend_id"), "version", "updated_at", "next_at")
+              .where("friend_id != user_id"))
+    turn = F.row_number().over(Window.partitionBy("user_id", "friend_id").orderBy("version"))
+    return (listed.withColumn("run", F.col("version") - turn).groupBy("user_id", "friend_id", "run")
+            .agg(F.min("updated_at").alias("listed_from"), F.max_by("next_at", "version").alias("listed_until")).drop("run"))

@@ -13,29 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from murmur.operators.graph import latest_versions
 from murmur.operators.joins import broadcast_if_small
 from murmur.operators.quality import validate_comments
 
 DELIVERIES = "month date, delivery long, load string"
 
 
-def newest_rows(rows: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: that with the greatest ``version``."""
-    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*rows.columns), version).alias("_row"))
-    return newest.select("_row.*")
+def _last(spark: SparkSession, path: str, column: str) -> int:
+    """The greatest ``column`` of a table, 0 if there is none yet."""
+    try:
+        return int(spark.read.parquet(path).agg(F.max(column)).first()[0] or 0)
+    except AnalysisException:
+        return 0
 
 
-def upsert_latest(batch: DataFrame, table_path: str, key: str = "user_id", version: str = "updated_at") -> None:
-    """Merge ``batch`` into a table that keeps the newest row per ``key``."""
-    newest_rows(batch, key, version).write.mode("append").parquet(table_path)
+def upsert_latest(batch: DataFrame, table_path: str, key: str = "user_id", version: str = "updated_at",
+                  every: int = 32) -> None:
+    """Merge ``batch`` into a table that keeps the newest row per ``key``.
+
+    After ``every`` merges the current rows are written as one load, and readers leave out all loads
+    before it. That load is recorded in ``_whole`` only once it is complete. One merge may run at a time.
+    """
+    spark = batch.sparkSession
+    load = _last(spark, table_path, "load") + 1
+    latest_versions(batch, key, version).write.parquet(f"{table_path}/load={load}")
+    if load - _last(spark, f"{table_path}/_whole", "from_load") >= every:
+        current_rows(spark, table_path, key, version).write.parquet(f"{table_path}/load={load + 1}")
+        spark.range(load + 1, load + 2).toDF("from_load").write.mode("append").parquet(f"{table_path}/_whole")
 
 
 def current_rows(spark: SparkSession, table_path: str, key: str = "user_id", version: str = "updated_at") -> DataFrame:
-    """The upserted table: the newest row per key.
+    """The upserted table: the newest row per key. A filter on the key reaches the scan.
 
-    Older rows stay in the files. To drop them, write this result to a new folder and go on there.
+    Loads before the last whole one are not read and may be removed.
     """
-    return newest_rows(spark.read.parquet(table_path), key, version)
+    first = _last(spark, f"{table_path}/_whole", "from_load")
+    return latest_versions(spark.read.parquet(table_path).where(F.col("load") >= first).drop("load"), key, version)
 
 
 def _deliveries(spark: SparkSession, table_path: str) -> DataFrame:

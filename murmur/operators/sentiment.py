@@ -151,3 +151,29 @@ def topic_matches(records: DataFrame, tokens: Column, topic_tags: DataFrame,
     topics = broadcast_if_small(topic_tags.select("topic", "tag"))
     exploded = records.select(*keep, F.explode(F.transform(tokens, lambda t: F.lower(t))).alias("tag"))
     return exploded.join(topics, "tag").select(*keep, "topic")
+
+
+def token_meanings(lexicon: DataFrame, topic_tags: DataFrame) -> DataFrame:
+    """``(token, side, topics)``: whether a lexicon word is good (1) or bad (-1), and the topics a tag belongs to."""
+    words = lexicon.where("kind = 'word' AND valence IS NOT NULL").select(
+        "token", F.signum("valence").alias("side"), F.lit(None).cast("string").alias("topic"))
+    tags = topic_tags.select(F.col("tag").alias("token"), F.lit(None).cast("double").alias("side"), "topic")
+    return words.unionByName(tags).groupBy("token").agg(F.max("side").alias("side"), F.collect_set("topic").alias("topics"))
+
+
+def topics_by_day(tweets: DataFrame, lexicon: DataFrame, topic_tags: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """``(day, topic, tweets, score)`` from ``(tweet_id, created_at, tokens)``, one row per tweet; days are UTC.
+
+    A tweet counts once for each topic that it has a tag of. Its score is 1, -1 or 0, as it has more good, more
+    bad, or as many words of both kinds. ``scores`` ``(tweet_id, score)`` replaces that; tweets it leaves out
+    count as tweets but not in the mean. Words and tags are joined, so neither table has a largest size.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    tokens = tweets.select("tweet_id", day.alias("day"), F.explode(F.transform("tokens", lambda t: F.lower(t))).alias("token"))
+    known = tokens.join(broadcast_if_small(token_meanings(lexicon, topic_tags)), "token").groupBy("tweet_id", "day").agg(
+        F.signum(F.coalesce(F.sum("side"), F.lit(0.0))).alias("score"),
+        F.array_distinct(F.flatten(F.collect_set("topics"))).alias("topics"))
+    found = known.select("tweet_id", "day", "score", F.explode("topics").alias("topic"))
+    if scores is not None:
+        found = found.drop("score").join(scores.select("tweet_id", "score"), "tweet_id", "left")
+    return found.groupBy("day", "topic").agg(F.count(F.lit(1)).alias("tweets"), F.avg("score").alias("score"))

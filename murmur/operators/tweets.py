@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.operators.joins import broadcast_if_small
+from murmur.operators.ranking import top_k_per_group
 
 PARSED_FIELDS = ["text", "lang", "created_at", "screen_name", "lon", "lat"]
 
@@ -127,3 +128,25 @@ def cooccurrence(tweets: DataFrame) -> DataFrame:
     tags = tweets.select(tweet_hashtag_set(F.col("text")).alias("_tags"))
     pairs = tags.select(F.explode(tag_pairs(F.col("_tags"))).alias("p"))
     return pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("tweets"))
+
+
+def tag_suggestions(tweets: DataFrame, topic_tags: DataFrame, k: int = 10) -> DataFrame:
+    """``(topic, rank, tag, together, overlap)``: hashtags that share most tweets with a topic's own tags.
+
+    A tweet is on a topic when it holds one of its tags; ``together`` counts the topic's tweets with the
+    hashtag, ``overlap`` is their share of all tweets that are on the topic or hold the hashtag.
+    """
+    own = topic_tags.select("topic", F.lower("tag").alias("tag")).distinct()
+    topics = broadcast_if_small(own.groupBy("tag").agg(F.collect_set("topic").alias("topics")))
+    tags = tweets.select("tweet_id", F.explode(tweet_hashtag_set(F.col("text"))).alias("tag"))
+    held = tags.join(topics, "tag", "left").groupBy("tweet_id").agg(
+        F.collect_list("tag").alias("tags"), F.array_distinct(F.flatten(F.collect_set("topics"))).alias("topics"))
+    on_topic = held.where(F.size("topics") > 0).select("tags", F.explode("topics").alias("topic"))
+    together = on_topic.select("topic", F.explode("tags").alias("tag")).groupBy("topic", "tag").agg(
+        F.count(F.lit(1)).alias("together"))
+    of_tag = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("_tag"))
+    of_topic = on_topic.groupBy("topic").agg(F.count(F.lit(1)).alias("_topic"))
+    others = together.join(own, ["topic", "tag"], "left_anti").join(of_tag, "tag").join(of_topic, "topic")
+    overlap = F.col("together") / (F.col("_tag") + F.col("_topic") - F.col("together"))
+    best = top_k_per_group(others.withColumn("overlap", overlap), ["topic"], [F.desc("overlap"), F.asc("tag")], k)
+    return best.select("topic", F.col("rank").cast("int").alias("rank"), "tag", "together", "overlap")

@@ -113,6 +113,21 @@ def tweet_topic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.groupBy("tweet_id", "line_no", "topic").agg(F.count(F.lit(1)).alias("matches"))
 
 
+def topic_daily_sentiment(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
+    """Number of tweets and mean sentiment per topic and day; ``scores`` ``(tweet_id, score)`` replaces the default."""
+    dated = tw.usable_messages(_messages(spark, data_dir)).where("created_at IS NOT NULL")
+    first = F.min_by(F.struct("created_at", "text"), F.struct("received_at", "payload")).alias("first")
+    tweets = dated.groupBy("tweet_id").agg(first).select(
+        "tweet_id", "first.created_at", tx.tweet_tokens(F.col("first.text")).alias("tokens"))
+    return sentiment.topics_by_day(tweets, read_table(spark, data_dir, "sentiment_lexicon"),
+                                   read_table(spark, data_dir, "topic_tags"), scores)
+
+
+def topic_tag_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """New hashtags for each tracked topic: the ``k`` that share most tweets with the topic's own tags."""
+    return tw.tag_suggestions(_distinct(spark, data_dir), read_table(spark, data_dir, "topic_tags"), k)
+
+
 def hashtag_counts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open hashtag occurrences per tweet language (null language is its own group)."""
     return tw.open_hashtag_counts(tw.lines(_distinct(spark, data_dir), keep=["lang"]), by=["lang"])
@@ -216,3 +231,29 @@ WITH c AS ({TWEET_CAPTURE_SQL}),
 h AS (SELECT unnest(string_split(line, ' ')) AS tag FROM c)
 SELECT tag, count(*)::BIGINT AS n FROM h WHERE contains(tag, '#') GROUP BY tag
 """
+
+TOPIC_DAILY_SENTIMENT_SQL = f"""
+WITH u AS (SELECT tweet_id, received_at, payload, payload ->> '$.text' AS text,
+                  TRY_CAST(payload ->> '$.created_at' AS TIMESTAMPTZ)::TIMESTAMP AS created_at
+           FROM tweet_messages WHERE json_valid(payload) AND json_type(payload, '$.text') = 'VARCHAR'),
+t AS (SELECT * FROM u WHERE created_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at, payload) = 1),
+k AS (SELECT tweet_id, created_at::DATE AS day, lower(unnest(regexp_extract_all(text, '{_DUCK_TWEET_TOKEN}'))) AS token FROM t),
+s AS (SELECT tweet_id, sign(sum(coalesce(sign(valence), 0))) AS score
+      FROM k LEFT JOIN (SELECT * FROM sentiment_lexicon WHERE kind = 'word') USING (token) GROUP BY tweet_id),
+m AS (SELECT DISTINCT tweet_id, day, topic FROM k JOIN topic_tags ON tag = token)
+SELECT day, topic, count(*)::BIGINT AS tweets, avg(score)::DOUBLE AS score FROM m JOIN s USING (tweet_id) GROUP BY day, topic
+"""
+
+TOPIC_TAG_SUGGESTIONS_SQL = "WITH " + _DISTINCT + f""",
+h AS (SELECT DISTINCT tweet_id, lower(unnest(regexp_extract_all(text, '{_DUCK_TWEET_TOKEN}'))) AS tag FROM t),
+g AS (SELECT * FROM h WHERE starts_with(tag, '#') AND length(tag) > 1),
+o AS (SELECT DISTINCT topic, lower(tag) AS tag FROM topic_tags),
+m AS (SELECT DISTINCT tweet_id, topic FROM g JOIN o USING (tag)),
+b AS (SELECT topic, tag, count(*)::BIGINT AS together FROM m JOIN g USING (tweet_id)
+      WHERE (topic, tag) NOT IN (SELECT (topic, tag) FROM o) GROUP BY topic, tag),
+r AS (SELECT topic, tag, together, together / ((SELECT count(*) FROM m WHERE m.topic = b.topic)
+             + (SELECT count(*) FROM g WHERE g.tag = b.tag) - together) AS overlap FROM b)
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY overlap DESC, tag)::INT AS rank, tag, together, overlap
+FROM r QUALIFY rank <= 10
+"""

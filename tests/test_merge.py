@@ -1,5 +1,6 @@
 """Merging batches and monthly dumps into stored tables."""
 
+import re
 from datetime import date, datetime
 
 from murmur.operators import merge
@@ -41,3 +42,18 @@ def test_upsert_keeps_newest_and_writes_only_the_batch(spark, tmp_dir):
     assert spark.read.parquet(table).count() == 103
     names = {r.user_id: r.name for r in merge.current_rows(spark, table).collect()}
     assert len(names) == 100 and names["u1"] == "old" and names["u2"] == "new"
+
+
+def test_upserted_table_compacts_itself(spark, tmp_dir):
+    table, expected = f"{tmp_dir}/profiles", {}
+    for turn in range(11):
+        rows = [("same", "new", datetime(2020, 1, 9)), (f"u{turn % 3}", f"n{turn}", datetime(2020, 1, 1 + turn))]
+        merge.upsert_latest(spark.createDataFrame(rows, "user_id string, name string, updated_at timestamp"), table, every=4)
+        expected |= {user: name for user, name, _ in rows}
+        current = merge.current_rows(spark, table)
+        assert {r.user_id: r.name for r in current.collect()} == expected and current.count() == len(expected)
+    scanned = merge.current_rows(spark, table).where("user_id = 'u1'")
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(user_id,u1)" in plan
+    # Loads 5 and 10 hold all rows; the filter on the load picks the folders that are read.
+    assert re.search(r"PartitionFilters: \[[^]]*load#\d+ >= 10\)", plan)

@@ -1,5 +1,6 @@
-"""Influence, friend suggestions, component sizes and scorecards."""
+"""Influence, suggestions to users and for topics, friendship history, component sizes and scorecards."""
 
+import datetime as dt
 import os
 import random
 from collections import Counter
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from murmur.operators import graph, influence, suggestions
 from murmur.plans import checkin_jobs as cj
 from murmur.plans import graph_jobs as gj
+from murmur.plans import tweet_jobs as tj
 from tests.helpers import assert_same, duck, rows_of
 
 
 @pytest.mark.parametrize("job,sql", [
     (gj.friend_suggestions, gj.FRIEND_SUGGESTIONS_SQL), (cj.checkins_by_hour, cj.CHECKINS_BY_HOUR_SQL),
+    (gj.friends_favorite_places, gj.FRIENDS_FAVORITE_PLACES_SQL), (gj.friendship_history, gj.FRIENDSHIP_HISTORY_SQL),
+    (tj.topic_daily_sentiment, tj.TOPIC_DAILY_SENTIMENT_SQL), (tj.topic_tag_suggestions, tj.TOPIC_TAG_SUGGESTIONS_SQL),
     (cj.business_scorecard, cj.BUSINESS_SCORECARD_SQL)], ids=lambda x: getattr(x, "__name__", ""))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, job, sql, scale):
@@ -106,3 +110,19 @@ def test_component_sizes(spark, scale):
                 above[top(friend)] = top(user)
     sizes = Counter(Counter(top(node) for node in list(above)).values())
     assert_same(rows_of(gj.friend_component_sizes(spark, data_dir)), [(s, n, s * n) for s, n in sizes.items()])
+
+
+def test_friendship_history_rebuilds_every_date(spark):
+    at = lambda day: dt.datetime(2026, 1, day)
+    rows = [("u", "a, b, u, a", 1), ("u", "a", 3), ("u", "None", 5), ("u", "b, a", 7), ("v", "u", 2)]
+    profiles = spark.createDataFrame([(u, f, at(d)) for u, f, d in rows], "user_id string, friends string, updated_at timestamp")
+    assert sorted(rows_of(graph.listing_periods(profiles))) == [
+        ("u", "a", at(1), at(5)), ("u", "a", at(7), None), ("u", "b", at(1), at(3)), ("u", "b", at(7), None), ("v", "u", at(2), None)]
+
+
+def test_a_given_score_replaces_the_default(spark, sf001):
+    default = {(r.day, r.topic): r for r in tj.topic_daily_sentiment(spark, sf001).collect()}
+    ids = spark.read.parquet(f"{sf001}/tweet_messages.parquet").select("tweet_id").distinct()
+    given = tj.topic_daily_sentiment(spark, sf001, ids.withColumn("score", F.lit(0.25))).collect()
+    assert {(r.day, r.topic): r.tweets for r in given} == {key: r.tweets for key, r in default.items()}
+    assert {r.score for r in given} == {0.25} != {r.score for r in default.values()}
