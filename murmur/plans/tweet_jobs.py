@@ -186,14 +186,14 @@ FILTER_TWEETS_SQL = "WITH " + _DISTINCT + "SELECT tweet_id, lang, lon, lat, text
 # white space excluded from \S explicitly.
 _W = r"[\p{L}\p{Nl}\p{Mn}\p{Me}\p{Mc}\p{Nd}\p{Pc}\x{200c}\x{200d}]"
 _NS = r"[^\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_DUCK_TWEET_TOKEN = rf"https?://{_NS}+|[:;=]-?[()DPp]|[#@]{_W}+|{_W}+(?:['-]{_W}+)*|{_NS}".replace("'", "''")
+DUCK_TWEET_TOKEN = rf"https?://{_NS}+|[:;=]-?[()DPp]|[#@]{_W}+|{_W}+(?:['-]{_W}+)*|{_NS}".replace("'", "''")
 
 TWEET_TOKENS_SQL = "WITH " + _DISTINCT + f"""
-SELECT tweet_id, regexp_extract_all(text, '{_DUCK_TWEET_TOKEN}') AS tokens FROM t
+SELECT tweet_id, regexp_extract_all(text, '{DUCK_TWEET_TOKEN}') AS tokens FROM t
 """
 
 HASHTAG_COOCCURRENCE_SQL = "WITH " + _DISTINCT + f""",
-h AS (SELECT tweet_id, list_distinct(list_transform(list_filter(regexp_extract_all(text, '{_DUCK_TWEET_TOKEN}'),
+h AS (SELECT tweet_id, list_distinct(list_transform(list_filter(regexp_extract_all(text, '{DUCK_TWEET_TOKEN}'),
           lambda x: starts_with(x, '#') AND length(x) > 1), lambda x: lower(x))) AS tags FROM t),
 e AS (SELECT tweet_id, unnest(tags) AS tag FROM h)
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS tweets
@@ -201,7 +201,7 @@ FROM e a JOIN e b ON a.tweet_id = b.tweet_id AND a.tag < b.tag GROUP BY a.tag, b
 """
 
 TWEET_TOPIC_MATCHES_SQL = "WITH " + _LINES + f""",
-k AS (SELECT tweet_id, line_no, unnest(regexp_extract_all(line, '{_DUCK_TWEET_TOKEN}')) AS tok FROM l)
+k AS (SELECT tweet_id, line_no, unnest(regexp_extract_all(line, '{DUCK_TWEET_TOKEN}')) AS tok FROM l)
 SELECT tweet_id, line_no, topic, count(*)::BIGINT AS matches
 FROM k JOIN topic_tags ON lower(k.tok) = topic_tags.tag GROUP BY tweet_id, line_no, topic
 """
@@ -238,7 +238,7 @@ WITH u AS (SELECT tweet_id, received_at, payload, payload ->> '$.text' AS text,
            FROM tweet_messages WHERE json_valid(payload) AND json_type(payload, '$.text') = 'VARCHAR'),
 t AS (SELECT * FROM u WHERE created_at IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at, payload) = 1),
-k AS (SELECT tweet_id, created_at::DATE AS day, lower(unnest(regexp_extract_all(text, '{_DUCK_TWEET_TOKEN}'))) AS token FROM t),
+k AS (SELECT tweet_id, created_at::DATE AS day, lower(unnest(regexp_extract_all(text, '{DUCK_TWEET_TOKEN}'))) AS token FROM t),
 s AS (SELECT tweet_id, sign(sum(coalesce(sign(valence), 0))) AS score
       FROM k LEFT JOIN (SELECT * FROM sentiment_lexicon WHERE kind = 'word') USING (token) GROUP BY tweet_id),
 m AS (SELECT DISTINCT tweet_id, day, topic FROM k JOIN topic_tags ON tag = token)
@@ -246,7 +246,7 @@ SELECT day, topic, count(*)::BIGINT AS tweets, avg(score)::DOUBLE AS score FROM
 """
 
 TOPIC_TAG_SUGGESTIONS_SQL = "WITH " + _DISTINCT + f""",
-h AS (SELECT DISTINCT tweet_id, lower(unnest(regexp_extract_all(text, '{_DUCK_TWEET_TOKEN}'))) AS tag FROM t),
+h AS (SELECT DISTINCT tweet_id, lower(unnest(regexp_extract_all(text, '{DUCK_TWEET_TOKEN}'))) AS tag FROM t),
 g AS (SELECT * FROM h WHERE starts_with(tag, '#') AND length(tag) > 1),
 o AS (SELECT DISTINCT topic, lower(tag) AS tag FROM topic_tags),
 m AS (SELECT DISTINCT tweet_id, topic FROM g JOIN o USING (tag)),

@@ -5,7 +5,7 @@ Every usable delivery counts (redeliveries too); records are the lines of a twee
 - Running counts keep one state row per tag and run in update mode: each batch records only the
   tags it touched in a ledger that merges itself now and then, and the top ten is maintained from
   the previous top ten and the batch's updates, so no batch sorts the whole state.
-- Watched-tag counts filter to the watch list before aggregating, so their state is bounded by
+- Watched-tag counts join the watch list before aggregating, so their state is bounded by
   that list and complete mode is cheap; zeros for unseen tags are filled per snapshot.
 - Windowed counts use the event time with a watermark, so old windows leave the state.
 - Approximate counts use lossy counting (Manku and Motwani, 2002) over per-batch exact counts:
@@ -23,11 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions import text as tx
 from murmur.operators import tweets as tw
+from murmur.operators.joins import broadcast_if_small
 from murmur.streaming import sinks
 from murmur.streaming.ledger import Ledger
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
-MAX_WATCHED = 100_000
 
 
 def stream_records(messages: DataFrame) -> DataFrame:
@@ -112,16 +112,15 @@ def published_top(spark: SparkSession, out: str) -> DataFrame:
 # Watched tags ---------------------------------------------------------------------------------
 
 def _watch_list(watch_tags: DataFrame) -> list[str]:
-    if watch_tags.limit(MAX_WATCHED + 1).count() > MAX_WATCHED:
-        raise ValueError(f"more than {MAX_WATCHED} watched tags")
     return sorted(r.tag for r in watch_tags.select("tag").distinct().collect())
 
 
-def tracked_counts(messages: DataFrame, watched: list[str]) -> DataFrame:
-    """Streaming ``(tag, n)`` of lower-cased single-space tokens equal to a watched tag."""
+def tracked_counts(messages: DataFrame, watch_tags: DataFrame) -> DataFrame:
+    """Streaming ``(tag, n)`` of lower-cased single-space tokens equal to a watched ``tag``."""
     toks = stream_records(messages).select(
         F.explode(F.transform(tx.space_tokens(F.col("line")), lambda t: F.lower(t))).alias("tag"))
-    return toks.where(F.col("tag").isin(watched)).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    watched = broadcast_if_small(watch_tags.select("tag").distinct())
+    return toks.join(watched, "tag").groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _filled(spark: SparkSession, counts: DataFrame | None, watched: list[str]) -> list[tuple[str, int]]:
@@ -153,7 +152,7 @@ def start_tracked_hashtag_counts(messages: DataFrame, watch_tags: DataFrame, out
     def handle(batch: DataFrame, batch_id: int) -> None:
         snapshot(_filled(spark, batch, watched), batch_id)
 
-    return _writer(tracked_counts(messages, watched), checkpoint, trigger, "complete").foreachBatch(handle).start()
+    return _writer(tracked_counts(messages, watch_tags), checkpoint, trigger, "complete").foreachBatch(handle).start()
 
 
 def tracked_snapshot(spark: SparkSession, out: str) -> DataFrame:

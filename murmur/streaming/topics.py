@@ -1,8 +1,8 @@
 """Streaming sentiment per tracked topic.
 
 A record's hashtags (tweet tokeniser, lower-cased) are matched against the topic table; every
-match adds one to its topic and carries the record's single sentiment score. Records without a
-tracked tag are dropped before scoring. The state holds one row per topic, so complete mode and
+match adds one to its topic and carries the record's sentiment score. Records without a tracked tag
+are dropped before scoring. The state holds one row per topic, so complete mode and
 a full snapshot after each batch stay cheap.
 """
 
@@ -18,23 +18,16 @@ from murmur.operators import sentiment
 from murmur.streaming import sinks
 from murmur.streaming.hashtags import _writer, stream_records
 
-MAX_TOPIC_ROWS = 100_000
-
 TOPIC_TOTALS = T.StructType([T.StructField("topic", T.StringType()), T.StructField("score_sum", T.DoubleType()),
                              T.StructField("n", T.LongType()), T.StructField("score", T.DoubleType())])
 
 
 def topic_totals(messages: DataFrame, topic_tags: DataFrame, lexicon: sentiment.Lexicon) -> DataFrame:
     """Streaming ``(topic, score_sum, n)`` over all records so far."""
-    if topic_tags.limit(MAX_TOPIC_ROWS + 1).count() > MAX_TOPIC_ROWS:
-        raise ValueError(f"more than {MAX_TOPIC_ROWS} topic tags")
-    tags = sorted({r.tag for r in topic_tags.select("tag").collect()})
-    rec = stream_records(messages).withColumn("tokens", tx.tweet_tokens(F.col("line")))
-    lowered = F.transform(F.col("tokens"), lambda t: F.lower(t))
-    rec = rec.where(F.arrays_overlap(lowered, F.array(*[F.lit(t) for t in tags])))
-    scored = sentiment.with_sentiment(rec, F.col("tokens"), lexicon)
-    hits = sentiment.topic_matches(scored, F.col("tokens"), topic_tags, keep=["score"])
-    return hits.groupBy("topic").agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n"))
+    rec = stream_records(messages).select(tx.tweet_tokens(F.col("line")).alias("tokens"))
+    hits = sentiment.topic_matches(rec, F.col("tokens"), topic_tags, keep=["tokens"])
+    scored = sentiment.with_sentiment(hits, F.col("tokens"), lexicon)
+    return scored.groupBy("topic").agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n"))
 
 
 def _snapshot(state: DataFrame | None, topics: list[str]) -> list[tuple[str, float, int, float]]:
