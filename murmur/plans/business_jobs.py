@@ -15,6 +15,7 @@ from murmur.functions.lists import split_categories
 from murmur.operators import business as bz
 from murmur.operators import counting
 from murmur.operators import quality
+from murmur.operators.nearby import EARTH_RADIUS_KM, nearest_sharing_label
 from murmur.session import fresh_dir
 from murmur.sources.files import single_text_file_sink, sorted_text_sink
 from murmur.sources.tables import read_table
@@ -135,6 +136,18 @@ def category_inverted_index(spark: SparkSession, data_dir: str, output: str | No
     return index
 
 
+def nearest_competitors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest open restaurants that share a category with each open restaurant, in any city."""
+    listing = bz.restaurants(_businesses(spark, data_dir)).where("is_open = 1")
+    kinds = F.array_except(split_categories(F.col("categories")), F.array(*map(F.lit, ["", *bz.EXCLUDED_CATEGORIES])))
+    places = listing.select(F.col("business_id").alias("id"), F.col("latitude").alias("lat"),
+                            F.col("longitude").alias("lon"), kinds.alias("labels"))
+    stars = listing.select(F.col("business_id").alias("other"), F.col("stars").alias("competitor_stars"))
+    return nearest_sharing_label(places, k).join(stars, "other").select(
+        F.col("id").alias("business_id"), "rank", F.col("other").alias("competitor_id"), "distance_km",
+        "competitor_stars")
+
+
 def business_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate raw listings; write the clean table and a quarantine table with reasons."""
     out = output or fresh_dir(spark, "business_ingest")
@@ -263,3 +276,19 @@ WITH p AS (SELECT unnest(string_split(lower(coalesce(categories, '')), ';')) AS
            FROM businesses)
 SELECT category, list_sort(list(business_id)) AS ids, count(*)::BIGINT AS n FROM p GROUP BY category
 """
+
+NEAREST_COMPETITORS_SQL = f"""
+WITH r AS (SELECT business_id, latitude AS lat, longitude AS lon, stars,
+                  list_filter(string_split(categories, ';'), lambda c: c NOT IN ('', 'Restaurants', 'Food')) AS kinds
+           FROM businesses
+           WHERE lower(categories) LIKE '%restaurant%' AND is_open = 1
+             AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (SELECT a.business_id, b.business_id AS competitor_id, b.stars AS competitor_stars,
+                 2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, pow(sin(radians(a.lat - b.lat) / 2), 2)
+                   + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2))))
+                   AS distance_km
+          FROM r a JOIN r b ON a.business_id <> b.business_id AND list_has_any(a.kinds, b.kinds)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY distance_km, competitor_id)::INT AS rank
+           FROM pairs)
+SELECT business_id, rank, competitor_id, distance_km, competitor_stars FROM ranked WHERE rank <= 10
+"""

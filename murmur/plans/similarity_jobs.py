@@ -17,6 +17,7 @@ from murmur.operators import clustering, quality
 from murmur.operators import tfidf as tv
 from murmur.operators.quantiles import quantiles
 from murmur.operators.ranking import global_rank, top_k_per_group
+from murmur.operators.shifts import monthly_shift
 from murmur.session import fresh_dir, work_dir
 from murmur.sources.files import jsonl_scan, table_name_for, table_sink
 from murmur.sources.tables import COMMENTS, read_table, table_path
@@ -257,6 +258,28 @@ def subreddit_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.join(medians, GROUP).select(GROUP, "comments", "mean_score", F.col("q")[0].alias("median_score"))
 
 
+def subreddit_monthly_shift(spark: SparkSession, data_dir: str, min_length: int = 50000, vocab_size: int = 20000,
+                            k: int = 10) -> DataFrame:
+    """Each community's likeness to its month before, and the ``k`` words that rose most since.
+
+    All months are weighted by one vocabulary and its document frequencies over the whole time, so
+    that a change in a weight is a change in use.
+    """
+    work_dir(spark)
+    month = F.trunc(F.to_date("created_utc"), "month")
+    docs = _comments(spark, data_dir).where(F.col("body").isNotNull()).select(GROUP, month.alias("month"), "body")
+    kept = tv.group_lengths(docs, GROUP, "body", min_length).where("kept").select(GROUP).checkpoint()
+    n = kept.count()
+    part = F.struct(GROUP, "month")
+    counts = (tv.term_counts(docs.join(kept, GROUP, "left_semi").withColumn("part", part), "part", "body")
+              .select("part.*", "term", "tf").checkpoint())
+    vocab = tv.vocabulary(counts.groupBy(GROUP, "term").agg(F.sum("tf").alias("tf")), GROUP, n, vocab_size)
+    weights = tv.tfidf(counts, vocab, n).withColumn("part", part)
+    vectors = tv.l2_normalize(weights, "part").select("part.*", "term", "weight")
+    months = docs.join(kept, GROUP, "left_semi").select(GROUP, "month").distinct()
+    return monthly_shift(vectors, months, GROUP, k)
+
+
 def comment_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validated, de-duplicated comment table partitioned by UTC month; bad rows quarantined."""
     clean, bad = quality.validate_comments(_comments(spark, data_dir))
@@ -467,3 +490,29 @@ SELECT subreddit, count(*)::BIGINT AS comments, avg(score)::DOUBLE AS mean_score
        quantile_cont(score::DOUBLE, 0.5) AS median_score
 FROM d GROUP BY subreddit
 """
+
+SUBREDDIT_MONTHLY_SHIFT_SQL = f"""
+WITH {_MODEL},
+parts AS (SELECT subreddit, date_trunc('month', created_utc)::DATE AS month, {_DUCK_LETTERS} AS c
+          FROM comments WHERE body IS NOT NULL AND subreddit IN (SELECT subreddit FROM kept)),
+months AS (SELECT DISTINCT subreddit, month FROM parts),
+counts AS (SELECT subreddit, month, term, count(*) AS tf
+           FROM (SELECT subreddit, month, unnest(regexp_extract_all(c, '[a-z]+')) AS term FROM parts) GROUP BY ALL),
+mw AS (SELECT subreddit, month, term, tf * ln((n + 1.0) / (df + 1.0)) AS weight FROM counts JOIN vocab USING (term), nk),
+v AS (SELECT subreddit, month, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY subreddit, month)) AS weight
+      FROM mw WHERE weight > 0),
+past AS (SELECT a.subreddit, a.month, b.month AS month_before
+         FROM months a JOIN months b ON a.subreddit = b.subreddit AND b.month = a.month - INTERVAL 1 MONTH),
+old AS (SELECT p.subreddit, p.month, v.term, v.weight
+        FROM past p JOIN v ON v.subreddit = p.subreddit AND v.month = p.month_before),
+similar_ AS (SELECT subreddit, month, sum(v.weight * old.weight) AS s FROM v JOIN old USING (subreddit, month, term)
+             GROUP BY ALL),
+gains AS (SELECT subreddit, month, term, round(v.weight - coalesce(old.weight, 0), 6) AS gain
+          FROM v JOIN past USING (subreddit, month) LEFT JOIN old USING (subreddit, month, term)),
+top AS (SELECT *, row_number() OVER (PARTITION BY subreddit, month ORDER BY gain DESC, term) AS r FROM gains WHERE gain > 0),
+rising AS (SELECT subreddit, month, list(term ORDER BY r) AS rising FROM top WHERE r <= 10 GROUP BY ALL)
+SELECT m.subreddit, m.month, CASE WHEN p.month IS NOT NULL THEN coalesce(s.s, 0.0) END AS similarity,
+       coalesce(r.rising, []) AS rising
+FROM months m LEFT JOIN past p USING (subreddit, month) LEFT JOIN similar_ s USING (subreddit, month)
+LEFT JOIN rising r USING (subreddit, month)
+"""
