@@ -153,6 +153,31 @@ def pruned_vectors(normalized: DataFrame, group: str, residual: float = 0.009) -
         F.col("_mass") < 1 - residual * residual).drop("_mass")
 
 
+def likely_pairs(normalized: DataFrame, group: str, least: float = 0.05) -> DataFrame:
+    """``(a, b)`` with ``a < b``: every pair of groups with a cosine of at least ``least``, and few others.
+
+    Each unit vector is split into its rarer terms and a tail of its commonest ones whose norm is
+    below half of ``least``. Terms rank alike in all vectors, so of two groups the one whose tail
+    starts first shares its other terms with the other group's rarer ones. The tail adds less than
+    its norm to the cosine, hence the rarer terms alone must reach the other half. Common terms,
+    which would pair almost every group with every other, are never joined.
+    """
+    df = normalized.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    commonest_first = Window.partitionBy(group).orderBy(F.desc("_df"), F.asc("term"))
+    tail = F.sum(F.col("weight") * F.col("weight")).over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
+    rarer = normalized.join(df, "term").withColumn("_tail", tail).where(F.col("_tail") >= (least / 2) ** 2)
+    products = _pair_products(rarer, group)
+    return products.where(F.col("value") >= least / 2 - 1e-9).select("a", "b")
+
+
+def cosines_of_pairs(pairs: DataFrame, normalized: DataFrame, group: str, other: str = "other") -> DataFrame:
+    """``(group, other, cosine)`` in both directions for the given pairs ``(a, b)`` only."""
+    left = normalized.select(F.col(group).alias("a"), "term", F.col("weight").alias("wa"))
+    right = normalized.select(F.col(group).alias("b"), "term", F.col("weight").alias("wb"))
+    products = pairs.join(left, "a").join(right, ["b", "term"])
+    return _mirror(products.groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("value")), group, other, "cosine")
+
+
 def sparse_matmul(left: DataFrame, right: DataFrame) -> DataFrame:
     """Product of two coordinate matrices ``(i, j, value)``: an equi-join on the shared index.
 

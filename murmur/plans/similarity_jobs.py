@@ -150,11 +150,17 @@ def subreddit_neighbors(spark: SparkSession, data_dir: str, min_length: int = 50
 
 
 def approx_subreddit_neighbors(spark: SparkSession, data_dir: str, min_length: int = 50000,
-                               k: int = 10, residual: float = 0.009) -> DataFrame:
-    """Top-``k`` similar communities from pruned unit vectors; each cosine within 2*residual."""
+                               k: int = 10, residual: float = 0.009, least: float = 0.05) -> DataFrame:
+    """Top-``k`` similar communities without comparing all pairs.
+
+    Finds every neighbour with a cosine of at least ``least``, and scores only pairs that may reach
+    it, from pruned unit vectors: each cosine is within ``2 * residual``.
+    """
     p = _fit(spark, data_dir, min_length)
-    pruned = tv.pruned_vectors(p.normalized, GROUP, residual)
-    return tv.top_neighbors(tv.cosine_similarity(pruned, GROUP), GROUP, k=k)
+    vectors = p.normalized.checkpoint()
+    pairs = tv.likely_pairs(vectors, GROUP, least)
+    cosines = tv.cosines_of_pairs(pairs, tv.pruned_vectors(vectors, GROUP, residual), GROUP)
+    return tv.top_neighbors(cosines, GROUP, k=k)
 
 
 def subreddit_similarity_rows(spark: SparkSession, data_dir: str, min_length: int = 50000) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,38 @@ def test_pruned_cosines_within_bound(spark, sf001):
         assert c <= 0.02 or key in approx
 
 
+def test_likely_pairs_are_complete_and_few(spark, sf001):
+    p = sj._fit(spark, sf001, 5000)
+    vectors = p.normalized.checkpoint()
+    exact = {(a, b): c for a, b, c in rows_of(tv.cosine_similarity(vectors, "subreddit"))}
+    pairs = set(rows_of(tv.likely_pairs(vectors, "subreddit", 0.05)))
+    assert {pair for pair, c in exact.items() if c >= 0.05 and pair[0] < pair[1]} <= pairs
+    assert len(pairs) < 0.1 * p.n * (p.n - 1) / 2
+    for a, b, c in rows_of(tv.cosines_of_pairs(spark.createDataFrame(list(pairs), "a string, b string"), vectors, "subreddit")):
+        assert abs(c - exact[(a, b)]) < 1e-9
+
+
+def test_likely_pairs_of_arbitrary_vectors(spark):
+    rng = random.Random(3)
+    rows = []
+    for g in range(60):
+        weights = {t: rng.random() ** 8 for t in range(40) if rng.random() < 0.4 or t < 3}
+        norm = math.sqrt(sum(w * w for w in weights.values()))
+        rows += [(f"g{g:02}", f"t{t:02}", w / norm) for t, w in weights.items()]
+    vectors = spark.createDataFrame(rows, "g string, term string, weight double")
+    for least in (0.05, 0.5):
+        wanted = {(a, b) for a, b, c in rows_of(tv.cosine_similarity(vectors, "g")) if a < b and c >= least}
+        assert wanted and wanted <= set(rows_of(tv.likely_pairs(vectors, "g", least)))
+
+
+def test_approximate_neighbours_hold_all_similar_ones(spark, sf001):
+    exact = {(r.subreddit, r.other): r.cosine for r in sj.subreddit_neighbors(spark, sf001, 5000).collect()}
+    found = {(r.subreddit, r.other): r.cosine for r in sj.approx_subreddit_neighbors(spark, sf001, 5000).collect()}
+    similar = [pair for pair, c in exact.items() if c >= 0.05]
+    assert similar and sum(pair in found for pair in similar) >= 0.9 * len(similar)
+    assert all(abs(c - exact[pair]) <= 0.02 for pair, c in found.items() if pair in exact)
+
+
 def test_stop_words_list_is_spark_default(spark):
     assert sj.MATCHABLE_STOP_WORDS == [w for w in tv.english_stop_words() if "'" not in w]
 
