@@ -9,6 +9,9 @@ level, so poles and the date line need no special case. For every label and loca
 
 No step compares all places of a label or a city. Of places with the same label and location only
 the ``k + 1`` first by id can be anyone's neighbours, so a crowded address stays small.
+
+Points are repeated for every level, which estimates of a table's size don't foresee: joins are merged,
+so that no table is collected on the driver because it seemed small.
 """
 
 from __future__ import annotations
@@ -61,10 +64,10 @@ def _chord(a: str, b: str) -> Column:
 def _search_radius(spots: DataFrame, places: DataFrame, k: int) -> DataFrame:
     """``spots`` with ``radius``: at least ``k + 1`` places lie within it, or it spans the sphere."""
     full = places.groupBy(*_CUBE).count().where((F.col("count") > k) | (F.col("level") == 0))
-    finest = (_at_every_level(spots).join(full, _CUBE, "left_semi")
+    finest = (_at_every_level(spots).join(full.hint("merge"), _CUBE, "left_semi")
               .groupBy(*_SPOT, "x", "y", "z").agg(F.max("level").alias("level")))
     homes = finest.withColumns({"cx": _cube(F.col("x")), "cy": _cube(F.col("y")), "cz": _cube(F.col("z"))})
-    same_cube = homes.alias("s").join(places.alias("p"), _CUBE)
+    same_cube = homes.alias("s").join(places.alias("p").hint("merge"), _CUBE)
     chords = same_cube.select("label", *[F.col(f"s.{c}").alias(c) for c in ("lat", "lon", "x", "y", "z")],
                               F.col("p.id").alias("id"), _chord("s", "p").alias("chord"))
     last = top_k_per_group(chords, [*_SPOT], [F.asc("chord"), F.asc("id")], k + 1)
@@ -80,7 +83,7 @@ def _within_radius(spots: DataFrame, places: DataFrame) -> DataFrame:
     for axis in "xyz":
         low, high = _cube(F.col(axis) - F.col("radius")), _cube(F.col(axis) + F.col("radius"))
         boxes = boxes.withColumn(f"c{axis}", F.explode(F.sequence(low, high)))
-    pairs = boxes.alias("s").join(places.alias("p"), _CUBE).where(_chord("s", "p") <= F.col("s.radius"))
+    pairs = boxes.alias("s").join(places.alias("p").hint("merge"), _CUBE).where(_chord("s", "p") <= F.col("s.radius"))
     distance = great_circle_km(F.col("s.lat"), F.col("s.lon"), F.col("p.lat"), F.col("p.lon"))
     return pairs.select("label", F.col("s.lat").alias("lat"), F.col("s.lon").alias("lon"),
                         F.col("p.id").alias("id"), distance.alias("distance_km"))
@@ -107,7 +110,7 @@ def nearest_sharing_label(places: DataFrame, k: int = 10) -> DataFrame:
     cubes = _at_every_level(eligible)
     spots = _search_radius(eligible.select(*_SPOT, "x", "y", "z").distinct(), cubes, k)
     around = top_k_per_group(_within_radius(spots, cubes), _SPOT, [F.asc("distance_km"), F.asc("id")], k + 1)
-    found = (labelled.join(around.drop("rank").withColumnRenamed("id", "other"), _SPOT)
+    found = (labelled.join(around.drop("rank").withColumnRenamed("id", "other").hint("merge"), _SPOT)
              .where(F.col("id") != F.col("other"))
              .groupBy("id", "other").agg(F.min("distance_km").alias("distance_km")))
     ranked = top_k_per_group(found, ["id"], [F.asc("distance_km"), F.asc("other")], k)
