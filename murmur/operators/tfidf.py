@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from murmur.functions import text as tx
 from murmur.operators.ranking import top_k_per_group
 
 RANK_DECIMALS = 6
+PROFILES_AT_ONCE = 500        # profiles that a task holds as a table of all their terms
+_WEIGHTS_AT_ONCE = 3_000_000  # weights of vectors that a task scores
 
 
 def english_stop_words() -> list[str]:
@@ -178,6 +182,56 @@ def cosines_of_pairs(pairs: DataFrame, normalized: DataFrame, group: str, other:
     return _mirror(products.groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("value")), group, other, "cosine")
 
 
+def nearest_groups(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``(id, group, cosine)``: the group whose profile is nearest to each vector, ties by name.
+
+    ``vectors`` holds ``(id, term, weight)`` and ``profiles`` ``(group, term, weight)``, both of length 1, with
+    terms numbered from 0; vectors that share no term with any profile are left out. Every vector meets
+    every profile, so the cosines are never rows of a table: a task scores one block of vectors
+    against one block of profiles, some vectors at a time, and returns the best group of each.
+    """
+    across = profiles.select("group").distinct().count() // PROFILES_AT_ONCE + 1
+    down = vectors.count() // _WEIGHTS_AT_ONCE + vectors.sparkSession.sparkContext.defaultParallelism
+
+    def pack(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        names, column = np.unique(own["group"].to_numpy(), return_inverse=True)
+        numbers = np.stack([column, own["term"]]).astype(np.int32)
+        return pd.DataFrame({"j": key[0], "names": [list(names)], "places": [numbers.tobytes()],
+                             "weights": [own["weight"].to_numpy(float).tobytes()]})
+
+    packed = (profiles.withColumn("j", F.pmod(F.hash("group"), F.lit(across))).groupBy("j")
+              .applyInPandas(pack, "j int, names array<string>, places binary, weights binary")
+              .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
+    dealt = (vectors.withColumn("i", F.pmod(F.hash("id"), F.lit(down)))
+             .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
+
+    def score(vectors: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame({"id": [], "group": [], "cosine": []}, dtype=object)
+        if not len(vectors) or not len(profiles):
+            return none
+        names = np.array(profiles["names"][0], object)
+        column, term = np.frombuffer(profiles["places"][0], np.int32).reshape(2, -1)
+        table = np.zeros((max(term.max(), vectors["term"].max()) + 1, len(names)))
+        table[term, column] = np.frombuffer(profiles["weights"][0])
+        vectors = vectors.sort_values(["id", "term"])
+        term, weight = vectors["term"].to_numpy(), vectors["weight"].to_numpy()
+        first = np.flatnonzero((vectors["id"] != vectors["id"].shift()).to_numpy())
+        ends, found = np.append(first[1:], len(term)), []
+        for some in np.array_split(np.arange(len(first)), len(term) // 10_000 + 1):
+            if len(some):
+                start, end = first[some[0]], ends[some[-1]]
+                cosines = np.add.reduceat(table[term[start:end]] * weight[start:end, None], first[some] - start)
+                best = cosines.argmax(axis=1)
+                found.append(pd.DataFrame({"id": vectors["id"].to_numpy()[first[some]], "group": names[best],
+                                           "cosine": cosines[np.arange(len(some)), best]}))
+        return pd.concat(found).query("cosine > 0")
+
+    kind = dict(vectors.dtypes)["id"]
+    scored = dealt.groupBy("i", "j").cogroup(packed.groupBy("i", "j")).applyInPandas(
+        score, f"id {kind}, group string, cosine double")
+    return top_k_per_group(scored, ["id"], [F.desc("cosine"), F.asc("group")], 1).drop("rank")
+
+
 def sparse_matmul(left: DataFrame, right: DataFrame) -> DataFrame:
     """Product of two coordinate matrices ``(i, j, value)``: an equi-join on the shared index.
 

@@ -230,6 +230,7 @@ def tfidf_fit_then_apply(spark: SparkSession, data_dir: str, cut: str = DEFAULT_
 def comment_nearest_subreddit(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT,
                               min_length: int = 50000, vocab_size: int = 20000) -> DataFrame:
     """Assign each later comment to the earlier-fitted community profile it resembles most."""
+    path = fresh_dir(spark, "nearest")
     comments = _comments(spark, data_dir)
     before = F.col("created_utc") < F.to_timestamp(F.lit(cut))
     p = fit_profiles(comments.where(before), min_length, vocab_size)
@@ -237,12 +238,13 @@ def comment_nearest_subreddit(spark: SparkSession, data_dir: str, cut: str = DEF
              .select("comment_id", F.col(GROUP).alias("actual"), "body").dropDuplicates(["comment_id"]))
     tf = (tv.term_counts(tests.select("comment_id", "body"), "comment_id", "body")
           .join(F.broadcast(p.vocab.select("term")), "term", "left_semi"))
-    vec = tv.l2_normalize(tv.tfidf(tf, p.vocab, p.n), "comment_id")
-    prof = p.normalized.select(F.col(GROUP).alias("predicted"), "term", F.col("weight").alias("pw"))
-    scores = (vec.join(prof, "term")
-              .groupBy("comment_id", "predicted").agg(F.sum(F.col("weight") * F.col("pw")).alias("cosine")))
-    order = [F.desc("cosine"), F.asc("predicted")]
-    best = top_k_per_group(scores, ["comment_id"], order, 1).drop("rank")
+    terms = F.broadcast(p.vocab.select("term", (F.col("rank") - 1).cast("int").alias("number")))
+    vec = tv.l2_normalize(tv.tfidf(tf, p.vocab, p.n), "comment_id").join(terms, "term")
+    vec.select(F.col("comment_id").alias("id"), F.col("number").alias("term"), "weight").write.parquet(f"{path}/vectors")
+    (p.normalized.join(terms, "term").select(F.col(GROUP).alias("group"), F.col("number").alias("term"), "weight")
+     .write.parquet(f"{path}/profiles"))
+    best = (tv.nearest_groups(spark.read.parquet(f"{path}/vectors"), spark.read.parquet(f"{path}/profiles"))
+            .select(F.col("id").alias("comment_id"), F.col("group").alias("predicted"), "cosine"))
     out = tests.select("comment_id", "actual").join(best, "comment_id", "left")
     return out.select("comment_id", "actual", "predicted",
                       F.coalesce(F.col("cosine"), F.lit(0.0)).alias("cosine"))

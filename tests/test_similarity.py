@@ -164,3 +164,13 @@ def test_category_top_terms_matches_sql(spark, scale):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = rows_of(sj.category_top_terms(spark, data_dir))
     assert_same(got, duck(data_dir).sql(sj.CATEGORY_TOP_TERMS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("at_once", [2, 500])
+def test_nearest_groups_in_blocks(spark, monkeypatch, at_once):
+    monkeypatch.setattr(tv, "PROFILES_AT_ONCE", at_once)
+    profiles = [("b", 0, 1.0), ("a", 0, 1.0), ("c", 1, 0.6), ("c", 2, 0.8), ("d", 2, 1.0), ("e", 4, 1.0)]
+    vectors = [("tie", 0, 1.0), ("mixed", 1, 0.6), ("mixed", 2, 0.8), ("stranger", 3, 1.0)]
+    found = tv.nearest_groups(spark.createDataFrame(vectors, "id string, term int, weight double"),
+                              spark.createDataFrame(profiles, "group string, term int, weight double"))
+    assert sorted((r.id, r.group, round(r.cosine, 9)) for r in found.collect()) == [("mixed", "c", 1.0), ("tie", "a", 1.0)]
