@@ -143,7 +143,7 @@ def nearest_competitors(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     places = listing.select(F.col("business_id").alias("id"), F.col("latitude").alias("lat"),
                             F.col("longitude").alias("lon"), kinds.alias("labels"))
     stars = listing.select(F.col("business_id").alias("other"), F.col("stars").alias("competitor_stars"))
-    return nearest_sharing_label(places, k).join(stars, "other").select(
+    return nearest_sharing_label(places, k).join(stars.hint("merge"), "other").select(
         F.col("id").alias("business_id"), "rank", F.col("other").alias("competitor_id"), "distance_km",
         "competitor_stars")
 
