@@ -176,10 +176,30 @@ def test_followers_are_counted_over_all_blocks(spark):
 
 
 def test_evidence_has_no_largest_count():
-    context, follower = np.array([7, 7, 7, 8]), np.array([1, 2, 1, 3])
-    found = context_mixing.best_followers(context, follower, np.array([30_000, 50_000, 2**40, 1]))
-    assert {k: v.tolist() for k, v in found.items()} == {
-        "id": [7, 8], "follower": [1, 3], "times": [2**40 + 30_000, 1], "total": [2**40 + 80_000, 1]}
+    pairs, times = np.array([71, 72, 71, 83], np.uint64), np.array([30_000, 50_000, 2**40, 1])
+    found, total, number = context_mixing.add_counts(pairs, times)
+    assert (found.tolist(), number.tolist()) == ([71, 72, 83], [0, 1, 0, 2])
+    assert total.tolist() == [2**40 + 30_000, 50_000, 1]
+
+
+def test_every_follower_of_a_word_counts(spark):
+    # "b" follows "a" most often, "c" less often and "d" never; elsewhere all end texts, "d" most often.
+    rows = [(i, "a b", False) for i in range(30)] + [(i, "a c", False) for i in range(30, 45)]
+    rows += [(i, "x c", False) for i in range(45, 60)] + [(i, "x d", False) for i in range(60, 100)]
+    rows += [(100, "a b", True), (101, "a c", True), (102, "a d", True)]
+    found = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    score = {r.doc_id: r.score for r in found.where("held_out").collect()}
+    assert score[100] > score[101] > score[102]
+
+
+def test_codes_of_all_letters_add_up_to_one_at_most():
+    rng = np.random.default_rng(1)
+    codes = [context_mixing._BITS[p:p + n] for p, n in zip(context_mixing._PLACES, context_mixing._LENGTHS)]
+    evidence = np.tile(rng.integers(-60, 60, 4).astype(np.int8), (sum(map(len, codes)), 1))
+    lengths = np.array([len(c) for c in codes])
+    by_bit = context_mixing.mix_online(evidence, np.zeros(len(evidence), np.uint8), np.concatenate(codes), lengths)
+    total = (10 ** np.add.reduceat(by_bit, np.cumsum(lengths) - lengths, dtype=float)).sum()
+    assert 0.9 < total <= 1
 
 
 def test_shingle_groups_match_all_pairs(docs, none):
