@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,6 +256,40 @@ def test_packed_pieces_hold_every_id_once(docs, none):
     assert max(end.values()) <= 128 and packing.pack_documents(none, tokenizer).count() == 0
 
 
+def _letter_run_tokenizer():
+    """Cuts letters from punctuation and merges a few pairs; ``<|end|>`` is found even within words."""
+    pattern = r"'s|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    symbols = sorted({c + e for c in map(chr, range(33, 127)) for e in ("", "</w>")})
+    vocabulary = {s: i + 2 for i, s in enumerate([*symbols, "ab", "ab</w>", "..", "..</w>", "'s</w>"])}
+    return json.dumps({
+        "version": "1.0", "truncation": None, "padding": None, "post_processor": None, "decoder": None,
+        "added_tokens": [{"id": 900, "content": "<|end|>", "single_word": False, "lstrip": False, "rstrip": False,
+                          "normalized": False, "special": True}],
+        "normalizer": {"type": "Lowercase"},
+        "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+        "model": {"type": "BPE", "dropout": None, "unk_token": None, "continuing_subword_prefix": None,
+                  "end_of_word_suffix": "</w>", "fuse_unk": False, "byte_fallback": False, "vocab": vocabulary,
+                  "merges": ["a b", "a b</w>", ". .", ". .</w>", "' s</w>"]}})
+
+
+def test_words_are_tokenised_once_without_their_punctuation():
+    texts = ["Ab ab, ab. ab... ab's abs' 'sab ab", "", " x<|end|>ab, ab ", "a.b.c ..ab.. 4ab!4 ab\u0301. ab;\u0338 ab", "ab,ab"]
+    tokenizer = _letter_run_tokenizer()
+    for most_words in (0, 100):
+        tokens = packing.WordTokens(tokenizer, most_words)
+        for part in (texts, texts[::-1]):
+            ids, at = tokens(pa.array(part))
+            assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [
+                tokens.tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+    tokens = packing.WordTokens(tokenizer)
+    tokens(pa.array(["ab, ab. ab! ab; ab?"]))
+    assert set(tokens.known) == {"ab", ",", ".", "!", ";", "?"}
+    whole, _ = _word_level_tokenizer()
+    assert packing.WordTokens(whole).words(pa.array(["ab, ab."])).to_pylist() == [["ab,", "ab."]]
+
+
 def test_repeats_match_all_windows(docs, none):
     texts = {i: (t or "").encode() for i, t, *_ in DOCS}
     seen = Counter(t[j:j + 200] for t in texts.values() for j in range(len(t) - 199))
