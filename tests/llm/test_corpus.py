@@ -218,6 +218,17 @@ def test_shingle_groups_match_all_pairs(docs, none):
     assert shingle_join.near_duplicate_texts(none).count() == 0
 
 
+def test_outlines_discard_only_pairs_that_share_too_little(spark):
+    base = np.arange(1, 201, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    sets = {b"base": base, b"near": np.concatenate([base[:185], base[:15] + np.uint64(7)]),
+            b"half": np.concatenate([base[:100], base[:100] + np.uint64(7)]), b"part": base[:100]}
+    outlines = spark.createDataFrame([(k, len(s), shingle_join.set_outline(s).tolist()) for k, s in sets.items()],
+                                     "key binary, n long, bits array<long>")
+    pairs = spark.createDataFrame([(b"base", k) for k in sets], "a binary, b binary")
+    left = shingle_join._possible(pairs, outlines, 85).collect()
+    assert {bytes(r.b) for r in left} == {b"base", b"near"}
+
+
 def test_rows_that_share_an_id_link_by_their_own_texts(spark):
     one, other = " ".join(f"a{i}" for i in range(90)), " ".join(f"b{i}" for i in range(90))
     rows = [(1, one), (1, other), (1, other), (2, one + " end"), (3, other + " end")]
