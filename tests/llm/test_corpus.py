@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -218,6 +219,15 @@ def test_shingle_groups_match_all_pairs(docs, none):
     assert shingle_join.near_duplicate_texts(none).count() == 0
 
 
+def test_few_texts_are_hashed_at_a_time():
+    class Rows:
+        def mapInPandas(self, run, schema):
+            return run([pd.DataFrame({"id": range(1200), "text": ["one two"] * 1200})])
+
+    sizes = [len(part) for part in shingle_join._batches(Rows(), lambda ids, texts: list(texts), "")]
+    assert sum(sizes) == 1200 and max(sizes) <= 500
+
+
 def test_outlines_discard_only_pairs_that_share_too_little(spark):
     base = np.arange(1, 201, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     sets = {b"base": base, b"near": np.concatenate([base[:185], base[:15] + np.uint64(7)]),
