@@ -219,6 +219,29 @@ def test_shingle_groups_match_all_pairs(docs, none):
     assert shingle_join.near_duplicate_texts(none).count() == 0
 
 
+def test_texts_apart_from_the_typical_one_meet_only_likely_relatives(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(160):
+        words = list(base)
+        for place in rng.sample(range(8), i % 5):
+            words[place * 17 + 9] = f"new{rng.randrange(3)}" if i % 2 else f"own{i}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(text.split()[j:j + 4]) for j in range(147)} for i, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    top = _groups(links, list(sets))
+    assert 10 < len(set(top.values())) < 100
+
+    met = []
+    possible = shingle_join._possible
+    monkeypatch.setattr(shingle_join, "_possible", lambda pairs, *rest: met.append(pairs.count()) or possible(pairs, *rest))
+    found = shingle_join.near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=85)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == set(top.items())
+    apart = sum(100 * len(s & sets[0]) < 85 * len(s | sets[0]) for s in sets.values())
+    assert sum(met) < apart * len(rows) / 4
+
+
 def test_few_texts_are_hashed_at_a_time():
     class Rows:
         def mapInPandas(self, run, schema):
