subreddit_monthly_shift: read the comments twice, not five times

Symptom: The job read the comments once for lengths, once for terms and three more times just to list each community's months, and it moved all comment texts between machines to keep the long communities.
Evidence: Over 482,409 comments it read 2,412,045 rows, wrote 453 MB and read 528 MB of shuffle data, and used 988 JVM CPU seconds a GB.
Fix: Lengths are now summed by community and month, which also gives the list of months. Kept communities are broadcast while they are few, so texts stay where they are read. Each term's weight is compared with the one of the month before by a window, instead of sending every weight to two months.
Effect: at 1 GB of input CPU 1127 -> 733 s, shuffle 2.04 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.23 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4976 -> 3491 s, shuffle 9.14 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 7.41 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 813 -> 771 s, shuffle 1.99 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.23 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.operators.ranking import top_k_per_group
@@ -17,20 +17,20 @@ def monthly_shift(vectors: DataFrame, months: DataFrame, group: str, k: int = 10
     product with the calendar month before and ``rising`` the up to ``k`` terms that gained most
     weight since, ties by term. Where the group has no such month, they are null and empty.
 
-    Every weight is sent once to its own month and once to the next, so both months of a term meet
-    in one aggregation and no month is joined with another.
+    A term's weights are read in order of months, so that each finds its predecessor next to it and no
+    month is joined with another. Terms that vanished since can neither add to the product nor rise.
     """
     key = [group, "month"]
     following = F.add_months("month", 1)
     compared = months.select(group, following.alias("month")).join(months, key, "left_semi")
-    now = vectors.select(*key, "term", F.col("weight").alias("now"), F.lit(0.0).alias("before"))
-    then = vectors.select(group, following.alias("month"), "term", F.lit(0.0).alias("now"), F.col("weight").alias("before"))
-    terms = (now.unionByName(then).groupBy(*key, "term").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-             .join(compared, key, "left_semi"))
-    similar = terms.groupBy(*key).agg(F.sum(F.col("now") * F.col("before")).alias("similarity"))
-    gains = terms.withColumn("gain", F.round(F.col("now") - F.col("before"), RANK_DECIMALS)).where("gain > 0")
+    in_order = Window.partitionBy(group, "term").orderBy("month")
+    is_next = F.lag(following).over(in_order) == F.col("month")
+    terms = vectors.withColumn("before", F.when(is_next, F.lag("weight").over(in_order)).otherwise(0.0))
+    similar = terms.groupBy(*key).agg(F.sum(F.col("weight") * F.col("before")).alias("similarity"))
+    gains = terms.withColumn("gain", F.round(F.col("weight") - F.col("before"), RANK_DECIMALS)).where("gain > 0")
     rising = (top_k_per_group(gains, key, [F.desc("gain"), F.asc("term")], k)
               .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("rank", "term")))["term"].alias("rising")))
-    with_past = compared.join(similar, key, "left").select(*key, F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
-    return (months.join(with_past, key, "left").join(rising, key, "left")
+    with_past = (compared.join(similar, key, "left").join(rising, key, "left")
+                 .select(*key, F.coalesce("similarity", F.lit(0.0)).alias("similarity"), "rising"))
+    return (months.join(with_past, key, "left")
             .select(*key, "similarity", F.coalesce("rising", F.array().cast("array<string>")).alias("rising")))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur.operators import clustering, quality
 from murmur.operators import tfidf as tv
+from murmur.operators.joins import broadcast_if_small
 from murmur.operators.quantiles import quantiles
 from murmur.operators.ranking import global_rank, top_k_per_group
 from murmur.operators.shifts import monthly_shift
@@ -276,16 +277,19 @@ def subreddit_monthly_shift(spark: SparkSession, data_dir: str, min_length: int
     work_dir(spark)
     month = F.trunc(F.to_date("created_utc"), "month")
     docs = _comments(spark, data_dir).where(F.col("body").isNotNull()).select(GROUP, month.alias("month"), "body")
-    kept = tv.group_lengths(docs, GROUP, "body", min_length).where("kept").select(GROUP).checkpoint()
-    n = kept.count()
     part = F.struct(GROUP, "month")
-    counts = (tv.term_counts(docs.join(kept, GROUP, "left_semi").withColumn("part", part), "part", "body")
+    lengths = tv.group_lengths(docs.withColumn("part", part), "part", "body", min_length).select("part.*", "clean_length")
+    # One character joins the months of a community, as it joins comments.
+    total = F.sum(F.col("clean_length") + 1).over(Window.partitionBy(GROUP)) - 1
+    months = lengths.withColumn("total", total).where(F.col("total") >= min_length).select(GROUP, "month").checkpoint()
+    kept = months.select(GROUP).distinct()
+    n = kept.count()
+    counts = (tv.term_counts(docs.join(broadcast_if_small(kept), GROUP, "left_semi").withColumn("part", part), "part", "body")
               .select("part.*", "term", "tf").checkpoint())
     vocab = tv.vocabulary(counts.groupBy(GROUP, "term").agg(F.sum("tf").alias("tf")), GROUP, n, vocab_size)
     weights = tv.tfidf(counts, vocab, n).withColumn("part", part)
     vectors = tv.l2_normalize(weights, "part").select("part.*", "term", "weight")
-    months = docs.join(kept, GROUP, "left_semi").select(GROUP, "month").distinct()
-    return monthly_shift(vectors, months, GROUP, k)
+    return monthly_shift(vectors, months.where(F.col(GROUP).isNotNull()), GROUP, k)
 
 
 def comment_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
