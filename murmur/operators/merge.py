@@ -9,7 +9,8 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -68,16 +69,23 @@ def merge_month_dump(dump: DataFrame, month: date, table_path: str, quarantine_p
     merge may run at a time.
     """
     spark = dump.sparkSession
-    clean, bad = validate_comments(dump)
     load = f"dump-{uuid.uuid4().hex}"
-    clean.where(F.col("month") == F.lit(month)).write.parquet(f"{table_path}/rows/load={load}")
-    bad.write.parquet(f"{quarantine_path}/load={load}")
+    # Both writes need the dump, which may be a query over far more rows than it returns, so it is run once.
+    # The column tells this copy from one that the caller may keep.
+    arrived = dump.withColumn("load", F.lit(load)).persist(StorageLevel.DISK_ONLY)
+    try:
+        clean, bad = validate_comments(arrived.drop("load"))
+        clean.where(F.col("month") == F.lit(month)).write.parquet(f"{table_path}/rows/load={load}")
+        bad.write.parquet(f"{quarantine_path}/load={load}")
+    finally:
+        arrived.unpersist()
     last = _deliveries(spark, table_path).agg(F.max("delivery")).first()[0] or 0
     spark.createDataFrame([(month, last + 1, load)], DELIVERIES).write.mode("append").parquet(f"{table_path}/deliveries")
 
 
 def merged_comments(spark: SparkSession, table_path: str) -> DataFrame:
-    """Comments of the last delivery of every month."""
-    loads = _deliveries(spark, table_path).groupBy("month").agg(F.max_by("load", "delivery").alias("load")).select("load")
+    """Comments of the last delivery of every month; the folders of replaced ones are not read."""
+    last = F.max("delivery").over(Window.partitionBy("month"))
+    loads = _deliveries(spark, table_path).withColumn("last", last).where("delivery = last").select("load")
     rows = spark.read.parquet(f"{table_path}/rows").join(broadcast_if_small(loads), "load", "left_semi")
     return rows.select("comment_id", "subreddit", "author", "body", "score", "created_utc", "month")

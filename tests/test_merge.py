@@ -29,6 +29,26 @@ def test_month_is_replaced_even_by_nothing(spark, tmp_dir):
     assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["null comment_id", "null subreddit"]
 
 
+def test_dump_is_run_once_and_replaced_rows_are_not_read(spark, tmp_dir):
+    table, bad, january = f"{tmp_dir}/table", f"{tmp_dir}/bad", date(2020, 1, 1)
+    runs = spark.sparkContext.accumulator(0)
+
+    def arriving(rows):
+        runs.add(1)
+        return rows
+
+    source = dump(spark, ("a", "x", datetime(2020, 1, 5)), ("a", "x", datetime(2020, 1, 5)), ("b", None, datetime(2020, 1, 5)),
+                  ("b", None, datetime(2020, 1, 5)), ("c", "x", None), (None, None, None)).coalesce(1)
+    for turn in (1, 2):
+        merge.merge_month_dump(source.mapInPandas(arriving, COMMENTS), january, table, bad)
+        assert runs.value == turn
+    assert ids(spark, table) == ["a"]
+    reasons = sorted(r.reason for r in spark.read.parquet(bad).collect())
+    assert reasons == ["null comment_id"] * 2 + ["null created_utc"] * 2 + ["null subreddit"] * 4
+    plan = merge.merged_comments(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruning", plan)
+
+
 def test_upsert_keeps_newest_and_writes_only_the_batch(spark, tmp_dir):
     profiles = lambda *rows: spark.createDataFrame(
         [(u, n, datetime(2020, 1, d)) for u, n, d in rows], "user_id string, name string, updated_at timestamp")
