@@ -269,6 +269,15 @@ def test_rows_that_share_an_id_link_by_their_own_texts(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
 
 
+def test_only_families_are_gathered_before_columns_meet(spark):
+    cells = spark.createDataFrame([(1, "a", 10, False), (1, "a", 12, False), (1, "b", 9, True), (2, "a", 12, False), (2, "c", 7, True)],
+                                  "shingle long, group string, n long, alone boolean")
+    heads = shingle_join._heads(cells)
+    assert sorted(map(tuple, heads.collect())) == [(1, "a", 10, 12), (1, "b", 9, 9), (2, "a", 12, 12), (2, "c", 7, 7)]
+    branches = heads._jdf.queryExecution().optimizedPlan().children()
+    assert ["Aggregate" in branches.apply(i).toString() for i in (0, 1)] == [True, False]
+
+
 def test_only_the_near_copy_goes_of_rows_that_share_an_id(spark):
     one, other = " ".join(f"a{i}" for i in range(90)), " ".join(f"b{i}" for i in range(90))
     rows = [(-1, one), (2, one + " end"), (2, other), (None, one + " null")]
